@@ -8,6 +8,7 @@ days with 0 before any check looks at them.
 from __future__ import annotations
 
 import datetime as dt
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,10 @@ def weekday_band(
     Baseline: the days 7, 14, ... 7*weeks days earlier that are in the calendar. With at least
     ``min_days`` of them, ``low``/``high`` are mean -/+ k sample standard deviations and ``passed``
     tells whether low <= n <= high (inclusive); with fewer, mean, sd, low, high and passed are NULL.
+
+    ``passed`` is decided exactly on integers: with m baseline days, s1 = sum and s2 = sum of squares,
+    d = s1 - m*n and V = m*s2 - s1^2, the day passes when d^2 * (m-1) <= k^2 * m * V. A count lying
+    exactly on a bound therefore passes, whatever rounding the doubles carry.
     """
     day_no = F.unix_date("date")
     w = (
@@ -49,20 +54,25 @@ def weekday_band(
         .orderBy(day_no)
         .rangeBetween(-7 * weeks, -7)
     )
-    enough = F.col("baseline_days") >= min_days
+    big = "decimal(38,0)"
+    n = F.col("n").cast(big)
     out = calendar.withColumns(
         {
             "baseline_days": F.count("n").over(w).cast("int"),
             "_mean": F.avg(F.col("n").cast("double")).over(w),
             "_sd": F.stddev_samp(F.col("n").cast("double")).over(w),
+            "_s1": F.sum(n).over(w).cast(big),
+            "_s2": F.sum(n * n).over(w).cast(big),
         }
     )
-    mean = F.when(enough, F.col("_mean"))
-    sd = F.when(enough, F.col("_sd"))
-    out = out.withColumns({"mean": mean, "sd": sd})
+    enough = F.col("baseline_days") >= min_days
+    m = F.col("baseline_days").cast(big)
+    ratio = Fraction(k).limit_denominator(10_000) ** 2
+    d = F.col("_s1") - m * n
+    var = m * F.col("_s2") - F.col("_s1") * F.col("_s1")
+    inside = F.lit(ratio.denominator).cast(big) * d * d * (m - F.lit(1)) <= F.lit(ratio.numerator).cast(big) * m * var
+    out = out.withColumns({"mean": F.when(enough, F.col("_mean")), "sd": F.when(enough, F.col("_sd"))})
     out = out.withColumns(
         {"low": F.col("mean") - F.lit(k) * F.col("sd"), "high": F.col("mean") + F.lit(k) * F.col("sd")}
     )
-    return out.withColumn(
-        "passed", F.when(enough, (F.col("low") <= F.col("n")) & (F.col("n") <= F.col("high")))
-    ).drop("_mean", "_sd")
+    return out.withColumn("passed", F.when(enough, inside)).drop("_mean", "_sd", "_s1", "_s2")

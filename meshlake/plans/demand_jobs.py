@@ -21,18 +21,17 @@ END = dt.date(2024, 12, 31)
 RERUN_START, RERUN_END = dt.date(2024, 12, 1), dt.date(2024, 12, 31)
 
 
-def events_between(events: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
-    """Events whose event day lies in [start, end]; the bounds are pushed into the scan.
+def events_of_days(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Every delivery of the events that have some delivery dated in [start, end].
 
-    All deliveries of an event share its ``event_ts``, so filtering before de-duplication keeps the
-    choice of the first delivery intact.
+    The range is pushed into the scan to find candidate ids (one column); all deliveries of those
+    ids are then kept, so de-duplication still sees the first delivery even when redeliveries carry
+    another event time. The caller filters by the de-duplicated event day.
     """
-    if start is not None:
-        events = events.where(F.col("event_ts") >= utc_timestamp(dt.datetime.combine(start, dt.time())))
-    if end is not None:
-        nxt = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-        events = events.where(F.col("event_ts") < utc_timestamp(nxt))
-    return events
+    lo = utc_timestamp(dt.datetime.combine(start, dt.time()))
+    hi = utc_timestamp(dt.datetime.combine(end + dt.timedelta(days=1), dt.time()))
+    ids = events.where((F.col("event_ts") >= lo) & (F.col("event_ts") < hi)).select("event_id").distinct()
+    return events.join(ids, "event_id", "left_semi")
 
 
 def rerun_counts(
@@ -48,7 +47,8 @@ def rerun_counts(
     """Recompute the daily counts for event days in [start, end] from all events, whatever their
     arrival, and replace exactly those date partitions of the counts table at ``table_path``."""
     start, end = as_date(start), as_date(end)
-    mapped, _ = dm.ingest_events(events_between(events, start, end), types)
+    mapped, _ = dm.ingest_events(events_of_days(events, start, end), types)
+    mapped = mapped.where(F.col("date").between(F.lit(start), F.lit(end)))
     counts = dm.dealer_visits_per_day(mapped, run_ts) if dealer else dm.ad_counts_per_day(mapped, run_ts)
     keys = dm.DEALER_KEYS if dealer else dm.AD_KEYS
     cluster = ("sellerid",) if dealer else ("ad__sellerid", "ad__id")
