@@ -165,7 +165,8 @@ def lineage_closure(lineage: DataFrame, max_rounds: int = 10_000, checkpoint_eve
     Semi-naive evaluation: each round extends only the pairs found in the previous round, and keeps
     the ones not seen before, so the number of rounds is the longest shortest path.
     """
-    edges = (
+    # The edge list is read by every round, so it is materialised once.
+    edges = cut_lineage(
         lineage.where((F.col("kind") == "contract") & F.col("upstream_file").isNotNull())
         .select(F.col("file_path").alias("src"), F.col("upstream_file").alias("dst"))
         .distinct()
@@ -184,12 +185,14 @@ def lineage_closure(lineage: DataFrame, max_rounds: int = 10_000, checkpoint_eve
         new = step.join(known.select("src", "dst"), ["src", "dst"], "left_anti").withColumn(
             "depth", F.lit(depth)
         )
+        # Each round is materialised as a reliable checkpoint: the plan stays short, and a lost
+        # executor never forces earlier rounds to be recomputed.
         new = cut_lineage(new)
+        if new.isEmpty():
+            break
         known = known.unionByName(new)
         if depth % checkpoint_every == 0:
             known = cut_lineage(known)
-        if new.isEmpty():
-            break
         frontier = new
     return known.select(
         F.col("src").alias("file_path"), F.col("dst").alias("ancestor_file"),

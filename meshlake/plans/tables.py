@@ -43,9 +43,10 @@ def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None,
     ).parquet(path)
 
 
-def append_table(df: DataFrame, path: str, partition_by: str | None = "date") -> None:
+def append_table(df: DataFrame, path: str, partition_by: str | None = "date",
+                 cluster_by: tuple[str, ...] = ()) -> None:
     """Append rows; existing files are never rewritten."""
-    _writer(df, partition_by).mode("append").parquet(path)
+    _writer(df, partition_by, cluster_by).mode("append").parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: str = "date",

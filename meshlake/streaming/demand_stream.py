@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meshlake.functions.time import utc_day
 from meshlake.operators import demand as dm
 from meshlake.plans.joins import small_side
-from meshlake.plans.tables import replace_partitions
+from meshlake.plans.tables import append_table, replace_partitions
 from meshlake.sources.tables import DEMAND_EVENTS
 
 REFRESH = "15 minutes"
@@ -108,10 +108,8 @@ def land_batch(
     fresh = fresh.persist()
     try:
         mapped, quarantined = dm.classify_demand(fresh, types)
-        mapped.write.mode("append").partitionBy("date").parquet(table_path)
-        quarantined.withColumn("date", utc_day("event_ts")).write.mode("append").partitionBy("date").parquet(
-            quarantine_path
-        )
+        append_table(mapped, table_path, "date", ("event_id",))
+        append_table(quarantined.withColumn("date", utc_day("event_ts")), quarantine_path, "date", ("event_id",))
     finally:
         fresh.unpersist()
 
