@@ -154,3 +154,13 @@ def seller_demand_rank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def seller_daily_reach_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return dm.seller_daily_reach_approx(mapped_events(spark, base_dir))
+
+
+def bot_flag_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train the bot model on landed events with a known flag and score those with a NULL flag."""
+    from meshlake.operators import bot_model
+    from meshlake.plans.storage import cut_lineage
+
+    features = cut_lineage(bot_model.bot_features(mapped_events(spark, base_dir)))
+    model = bot_model.train_bot_model(features)
+    return bot_model.score_unlabelled(model, features)
