@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshlake.functions.principals import LOOKER_USER, SERVICE_ACCOUNT, USER, principal_class
 from meshlake.functions.time import as_date, month_start, utc_day
 from meshlake.operators.contracts import contract_ports
+from meshlake.operators.topk import top_k
 from meshlake.plans.joins import small_side
 
 ADDRESS = ["table_catalog", "table_schema", "table_name"]
@@ -236,14 +237,9 @@ def top_contracts_by_users(attributed: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("month", "dp_id", "dpc_id")
         .agg(F.count("principalEmail").alias("users"))
     )
-    order = Window.partitionBy("month").orderBy(
-        F.col("users").desc(), F.col("dpc_id").asc_nulls_last(), F.col("dp_id").asc_nulls_last()
-    )
-    return (
-        per_contract.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("month", F.col("rank").cast("int").alias("rank"), "dp_id", "dpc_id", "users")
-    )
+    order = [F.col("users").desc(), F.col("dpc_id").asc_nulls_last(), F.col("dp_id").asc_nulls_last()]
+    ranked = top_k(per_contract, ["month"], order, k, spread_cols=["dp_id", "dpc_id"])
+    return ranked.select("month", "rank", "dp_id", "dpc_id", "users")
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
