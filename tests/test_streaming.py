@@ -8,7 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from meshlake.functions.time import utc_day
 from meshlake.operators import demand as dm
 from meshlake.sources.tables import read_table
 from meshlake.streaming import demand_stream as ds
@@ -16,16 +15,26 @@ from meshlake.streaming import demand_stream as ds
 
 @pytest.fixture(scope="module")
 def arrivals(spark, sf001):
-    """The event table split into files by arrival day, in arrival order (two halves)."""
+    """The event table cut into eight arrival chunks by ``received_at`` range, one file each.
+
+    The file stream reads files in modification-time order, so chunks are appended to a watched
+    folder one after another (``deliver``) to arrive in ``received_at`` order."""
     events = read_table(spark, sf001, "demand_events")
-    days = [r[0] for r in events.select(utc_day("received_at").alias("d")).distinct().orderBy("d").collect()]
-    cut = days[len(days) // 2]
     root = tempfile.mkdtemp(prefix="meshlake-arrivals-")
-    first = events.where(utc_day("received_at") < F.lit(cut))
-    second = events.where(utc_day("received_at") >= F.lit(cut))
-    first.repartitionByRange(4, "received_at").write.parquet(f"{root}/first")
-    second.repartitionByRange(4, "received_at").write.parquet(f"{root}/second")
-    return root, events
+    events.repartitionByRange(8, "received_at").write.parquet(f"{root}/all")
+    chunked = spark.read.parquet(f"{root}/all").withColumn("_chunk", F.col("_metadata.file_path"))
+    ranges = chunked.groupBy("_chunk").agg(F.min("received_at").alias("lo")).orderBy("lo").collect()
+    chunks = []
+    for i, r in enumerate(ranges):
+        path = f"{root}/chunk{i}"
+        chunked.where(F.col("_chunk") == r["_chunk"]).drop("_chunk").coalesce(1).write.parquet(path)
+        chunks.append(path)
+    return chunks, events
+
+
+def deliver(spark, chunks, watched):
+    for path in chunks:
+        spark.read.parquet(path).coalesce(1).write.mode("append").parquet(watched)
 
 
 def _run(start):
@@ -35,11 +44,12 @@ def _run(start):
 
 
 def test_landing_survives_restart(spark, sf001, arrivals):
-    root, events = arrivals
+    chunks, events = arrivals
     types = read_table(spark, sf001, "demand_types")
     out, quarantine, chk = (tempfile.mkdtemp(prefix="meshlake-") + p for p in ("/out", "/q", "/chk"))
     watched = tempfile.mkdtemp(prefix="meshlake-watched-")
-    spark.read.parquet(f"{root}/first").write.mode("append").parquet(watched)
+    half = len(chunks) // 2
+    deliver(spark, chunks[:half], watched)
     def start():
         return ds.start_event_landing(
             ds.read_event_stream(spark, watched, max_files_per_trigger=2), types, out, quarantine, chk,
@@ -48,7 +58,7 @@ def test_landing_survives_restart(spark, sf001, arrivals):
 
     _run(start)
     before = spark.read.parquet(out).count()
-    spark.read.parquet(f"{root}/second").write.mode("append").parquet(watched)
+    deliver(spark, chunks[half:], watched)
     _run(start)
     landed = spark.read.parquet(out)
     expected, _ = dm.ingest_events(events, types)
@@ -60,7 +70,7 @@ def test_landing_survives_restart(spark, sf001, arrivals):
 
 
 def test_counts_stream_within_bounds(spark, sf001, arrivals):
-    root, events = arrivals
+    chunks, events = arrivals
     types = read_table(spark, sf001, "demand_types")
     out, chk = tempfile.mkdtemp(prefix="meshlake-") + "/out", tempfile.mkdtemp(prefix="meshlake-") + "/chk"
     watched = tempfile.mkdtemp(prefix="meshlake-watched-")
@@ -69,9 +79,10 @@ def test_counts_stream_within_bounds(spark, sf001, arrivals):
             ds.read_event_stream(spark, watched, max_files_per_trigger=1), types, out, chk, available_now=True,
         )
 
-    spark.read.parquet(f"{root}/first").write.mode("append").parquet(watched)
+    half = len(chunks) // 2
+    deliver(spark, chunks[:half], watched)
     _run(start)
-    spark.read.parquet(f"{root}/second").write.mode("append").parquet(watched)
+    deliver(spark, chunks[half:], watched)
     _run(start)
     run_ts = dt.datetime(2025, 1, 1, 7, tzinfo=dt.timezone.utc)
     keys = list(dm.AD_KEYS)
