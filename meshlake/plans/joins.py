@@ -25,6 +25,15 @@ def _value_bytes(field: T.StructField) -> Column:
     return F.coalesce(size, F.lit(0))
 
 
+def fits_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes of values (one pass)."""
+    row_bytes = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0))
+    size = df.agg(F.count("*").alias("n"), F.sum(row_bytes).alias("bytes")).first()
+    return size["n"] <= max_rows and (size["bytes"] or 0) <= max_bytes
+
+
 def small_side(
     df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
 ) -> tuple[DataFrame, bool]:
@@ -36,8 +45,6 @@ def small_side(
     and the join read it once.
     """
     cached = df.persist()
-    row_bytes = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0))
-    size = cached.agg(F.count("*").alias("n"), F.sum(row_bytes).alias("bytes")).first()
-    if size["n"] <= max_rows and (size["bytes"] or 0) <= max_bytes:
+    if fits_broadcast(cached, max_rows, max_bytes):
         return F.broadcast(cached), True
     return cached, False

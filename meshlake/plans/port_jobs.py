@@ -34,23 +34,25 @@ def _demand_port(snapshot: DataFrame) -> tuple[str, str] | None:
 
 
 def publish_demand(spark: SparkSession, base_dir: str, snapshot: DataFrame) -> None:
-    """Write the landed events and the four demand results and register them at their ports."""
+    """Write the landed events and the four demand results and register them at their ports.
+
+    Each result is computed from the table published before it (counts and visits from the events
+    table, totals from the counts and visits tables), so events are de-duplicated once and every
+    write scans a stored table instead of recomputing its inputs.
+    """
     port = _demand_port(snapshot)
     if port is None:
         return
     dataset, table = port
-    events = mapped_events(spark, base_dir)
-    counts = dm.ad_counts_per_day(events, RUN_TS)
-    visits = dm.dealer_visits_per_day(events, RUN_TS)
-    outputs = {
-        table: (events, "date"),
-        "counts_daily": (counts, "date"),
-        "visits_daily": (visits, "date"),
-        "totals": (dm.ad_total_demand(counts), None),
-        "seller_totals": (dm.dealer_total_demand(visits), None),
-    }
-    for name, (df, part) in outputs.items():
-        ports.publish(spark, df, dataset, name, scratch_path(spark, f"port_{name}"), part)
+
+    def put(df: DataFrame, name: str, part: str | None) -> DataFrame:
+        return spark.table(ports.publish(spark, df, dataset, name, scratch_path(spark, f"port_{name}"), part))
+
+    events = put(mapped_events(spark, base_dir), table, "date")
+    counts = put(dm.ad_counts_per_day(events, RUN_TS), "counts_daily", "date")
+    visits = put(dm.dealer_visits_per_day(events, RUN_TS), "visits_daily", "date")
+    put(dm.ad_total_demand(counts), "totals", None)
+    put(dm.dealer_total_demand(visits), "seller_totals", None)
 
 
 def _contract_of_view(snapshot: DataFrame, view: str) -> str | None:

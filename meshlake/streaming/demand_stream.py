@@ -6,7 +6,9 @@ stream with the declared event schema.
 
 Landing (``start_event_landing``): every micro-batch keeps the first delivery of each ``event_id``
 and drops ids already landed, by an anti-join against the ``event_id`` column of the landed and
-quarantine tables (column-pruned scans). Because the landed tables themselves are the
+quarantine tables (column-pruned scans). When the batch's ids fit a broadcast, the landed ids are
+probed against them inside the scan, so only the few ids already landed are joined and the landed
+table is never shuffled. Because the landed tables themselves are the
 de-duplication state, a micro-batch replayed after a failure writes nothing twice, and an id that
 comes again any time later, even with another event time, is still dropped.
 
@@ -28,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meshlake.functions.time import utc_day
 from meshlake.operators import demand as dm
-from meshlake.plans.joins import small_side
+from meshlake.plans.joins import fits_broadcast, small_side
 from meshlake.plans.tables import append_table, replace_partitions
 from meshlake.sources.tables import DEMAND_EVENTS
 
@@ -99,11 +101,19 @@ def land_batch(
 ) -> None:
     """Land one micro-batch: first deliveries only, new ids only, mapped rows to ``table_path`` and
     unmapped ones to ``quarantine_path``, both partitioned by event day."""
-    fresh = dm.dedupe_events(batch)
+    deduped = dm.dedupe_events(batch).persist()
+    ids = deduped.select("event_id")
+    probe = fits_broadcast(ids)
+    fresh = deduped
     for path in (table_path, quarantine_path):
         seen = _landed_ids(spark, path)
-        if seen is not None:
-            fresh = fresh.join(seen, "event_id", "left_anti")
+        if seen is None:
+            continue
+        if probe:
+            # The landed ids are scanned and probed against the broadcast batch ids, so only ids
+            # already landed leave the scan and the landed table itself is never shuffled.
+            seen = seen.join(F.broadcast(ids), "event_id", "left_semi")
+        fresh = fresh.join(seen, "event_id", "left_anti")
     # Materialised once so both writes see the same rows and the landed ids are read once.
     fresh = fresh.persist()
     try:
@@ -112,6 +122,7 @@ def land_batch(
         append_table(quarantined.withColumn("date", utc_day("event_ts")), quarantine_path, "date", ("event_id",))
     finally:
         fresh.unpersist()
+        deduped.unpersist()
 
 
 def start_event_landing(
