@@ -76,3 +76,22 @@ def weekday_band(
         {"low": F.col("mean") - F.lit(k) * F.col("sd"), "high": F.col("mean") + F.lit(k) * F.col("sd")}
     )
     return out.withColumn("passed", F.when(enough, inside)).drop("_mean", "_sd", "_s1", "_s2")
+
+
+def check_summary(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """One verdict per check over its daily results (``keys`` + date + passed).
+
+    ``days`` checked, ``days_failed`` (passed false), ``days_undecided`` (passed NULL, e.g. a volume
+    band without enough baseline), ``passed`` (no failed day and at least one decided day; NULL when
+    no day was decided) and the sorted ``failing_days``. A day list is bounded by the checked range.
+    """
+    failed = F.col("passed") == F.lit(False)
+    decided = F.col("passed").isNotNull()
+    summary = runs.groupBy(*keys).agg(
+        F.count("*").alias("days"),
+        F.count(F.when(failed, 1)).alias("days_failed"),
+        F.count(F.when(~decided, 1)).alias("days_undecided"),
+        F.array_sort(F.collect_list(F.when(failed, F.col("date")))).alias("failing_days"),
+    )
+    verdict = F.when(F.col("days") > F.col("days_undecided"), F.col("days_failed") == 0)
+    return summary.withColumn("passed", verdict)

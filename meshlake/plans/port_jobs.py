@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meshlake.operators import contracts as con
 from meshlake.operators import demand as dm
+from meshlake.operators.checks import check_summary
 from meshlake.plans import catalog_jobs, ports
 from meshlake.plans.demand_jobs import RUN_TS, mapped_events
 from meshlake.plans.storage import scratch_path
@@ -76,3 +77,12 @@ def contract_quality_run(spark: SparkSession, base_dir: str) -> DataFrame:
     publish_demand(spark, base_dir, snapshot)
     checks = con.contract_checks(catalog_jobs.contract_docs(spark, base_dir))
     return ports.quality_run(spark, snapshot, checks, *CHECK_RANGE)
+
+
+def contract_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One verdict per contract and declared check over the check range, with its failing days."""
+    runs = contract_quality_run(spark, base_dir)
+    return check_summary(runs, ["dpc_id", "check_name", "suite", "dataset", "table_name"]).select(
+        "dpc_id", "check_name", "suite", "dataset", "table_name", "days", "days_failed", "days_undecided",
+        "passed", "failing_days",
+    )

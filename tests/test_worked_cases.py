@@ -145,3 +145,20 @@ def test_freshness_calendar(spark):
     groups = spark.createDataFrame([("x",)], "g string")
     cal = checks.freshness(checks.daily_calendar(groups, dt.date(2024, 1, 1), dt.date(2024, 1, 5), counts, ["g"]))
     assert sorted(r.date.day for r in cal.where(~F.col("passed")).collect()) == [3, 5]
+
+
+def test_check_summary_verdicts(spark):
+    day = [dt.date(2024, 1, d) for d in range(1, 5)]
+    rows = [
+        ("all_pass", day[0], True), ("all_pass", day[1], True),
+        ("one_fail", day[2], False), ("one_fail", day[0], True), ("one_fail", day[1], None),
+        ("undecided", day[0], None), ("undecided", day[1], None),
+        ("two_fail", day[3], False), ("two_fail", day[1], False),
+    ]
+    runs = spark.createDataFrame(rows, "g string, date date, passed boolean")
+    got = {r.g: r for r in checks.check_summary(runs, ["g"]).collect()}
+    assert (got["all_pass"].passed, got["all_pass"].days, got["all_pass"].failing_days) == (True, 2, [])
+    assert (got["one_fail"].passed, got["one_fail"].days_failed, got["one_fail"].days_undecided) == (False, 1, 1)
+    assert got["one_fail"].failing_days == [day[2]]
+    assert got["undecided"].passed is None and got["undecided"].days_undecided == 2
+    assert got["two_fail"].failing_days == [day[1], day[3]] and got["two_fail"].passed is False
