@@ -97,3 +97,42 @@ def test_usage_totals_equal_array_sizes(spark, sf001):
     for r in usage_jobs.usage_daily(spark, sf001).collect():
         assert (r.total_users, r.total_looker_users, r.total_sas) == (len(r.users), len(r.looker_users), len(r.sas))
         assert list(r.users) == sorted(set(r.users))
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_unattributed_tables_match_rules(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    published = {addr for _, _, addr in brute.ports(brute.snapshot(_rows(base, "catalog_files")))}
+    groups = {}
+    for r in _rows(base, "query_log"):
+        addr = (r["table_catalog"], r["table_schema"], r["table_name"])
+        if r["is_sa_self_ref_flag"] is not False or (None not in addr and addr in published):
+            continue
+        ts = r["query_time"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        g = groups.setdefault(addr, {"reads": 0, "emails": set(), "times": []})
+        g["reads"] += 1
+        g["times"].append(ts)
+        if r["principalEmail"] is not None:
+            g["emails"].add(r["principalEmail"])
+    expected = {a: (g["reads"], len(g["emails"]), min(g["times"]), max(g["times"])) for a, g in groups.items()}
+    got = {(r.table_catalog, r.table_schema, r.table_name): (r.reads, r.principals, r.first_read, r.last_read)
+           for r in usage_jobs.unattributed_tables(spark, base).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_unused_contracts_match_rules(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    as_of = dt.date(2025, 1, 1)
+    snap = brute.snapshot(_rows(base, "catalog_files"))
+    last = {(dp, dpc): None for dp, dpc, _ in brute.ports(snap)}
+    recent = set()
+    for _, dp, dpc, day, _, _, _ in brute.attributed(snap, _rows(base, "query_log")):
+        if day < as_of:
+            prev = last[(dp, dpc)]
+            last[(dp, dpc)] = day if prev is None else max(prev, day)
+            if day >= as_of - dt.timedelta(days=30):
+                recent.add((dp, dpc))
+    expected = {k: v for k, v in last.items() if k not in recent}
+    got = {(r.dp_id, r.dpc_id): r.last_read_date for r in usage_jobs.unused_contracts(spark, base).collect()}
+    assert got == expected
