@@ -162,3 +162,44 @@ def test_check_summary_verdicts(spark):
     assert got["one_fail"].failing_days == [day[2]]
     assert got["undecided"].passed is None and got["undecided"].days_undecided == 2
     assert got["two_fail"].failing_days == [day[1], day[3]] and got["two_fail"].passed is False
+
+
+def test_duplicate_contract_ids_cases(spark):
+    # Made-up catalog documents: one id declared three times in eligible folders, a variant with a
+    # trailing space, an unparseable file and a folder without its product file.
+    v = "  version: '1'\n"
+    docs = [
+        ("products/a/a.yaml", PRODUCT.format(id="a", name="A", extra="")),
+        ("products/a/contracts/one.yaml", CONTRACT.format(cid="dup", version=v, extra="")),
+        ("products/a/contracts/two.yaml", CONTRACT.format(cid="dup", version=v, extra="")),
+        ("products/a/contracts/three.yaml", CONTRACT.format(cid="'dup '", version=v, extra="")),
+        ("products/a/contracts/four.yaml", ": broken: ["),
+        ("products/b/b.yaml", PRODUCT.format(id="b", name="B", extra="")),
+        ("products/b/contracts/x.yaml", CONTRACT.format(cid="dup", version=v, extra="")),
+        ("products/c/contracts/y.yaml", CONTRACT.format(cid="dup", version=v, extra="")),
+    ]
+    got = {r.dpc_id: (r.n_files, list(r.files)) for r in cat.duplicate_contract_ids(_files(spark, docs)).collect()}
+    assert got == {"dup": (3, ["products/a/contracts/one.yaml", "products/a/contracts/two.yaml",
+                               "products/b/contracts/x.yaml"])}
+
+
+def test_unused_contracts_cases(spark):
+    # Made-up reads: table t read on 2024-05-01 and by a self-reference later; the unread table is
+    # read only on the run day itself, which does not count.
+    ports = usage.table_ports(_snapshot(spark), dt.date(2025, 1, 1))
+    log = spark.createDataFrame([
+        ("j1", "p", "d", "t", "ann", D1, True, False),
+        ("j2", "p", "d", "t", "etl", dt.datetime(2024, 5, 10, 9), False, True),
+        ("j3", "p", "d", "unread", "ann", dt.datetime(2024, 5, 15, 0, 1), True, False),
+    ], QUERY_LOG)
+
+    def run(as_of):
+        return {(r.dp_id, r.dpc_id): r.last_read_date for r in usage.unused_contracts(ports, log, as_of).collect()}
+
+    # The window is the 30 days before the run day: [as_of - 30, as_of).
+    last = {("p", c): dt.date(2024, 5, 1) for c in ("c1", "c2")}
+    assert run(dt.date(2024, 5, 15)) == {("p", "c3"): None}
+    assert run(dt.date(2024, 5, 31)) == {}
+    assert run(dt.date(2024, 6, 1)) == last
+    assert run(dt.date(2024, 6, 14)) == last
+    assert run(dt.date(2024, 6, 15)) == {**last, ("p", "c3"): dt.date(2024, 5, 15)}
