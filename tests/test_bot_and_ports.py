@@ -76,3 +76,19 @@ def test_freshness_verdicts_match_day_counts(spark, sf001):
         assert r.n == per_day.get(r.date, 0) and r.passed == (r.n > 0)
         by_check.setdefault((r.dpc_id, r.suite), set()).add(r.date)
     assert all(d == days for d in by_check.values())
+
+
+def test_quality_summary_agrees_with_daily_run(spark, sf001):
+    keys = ("dpc_id", "check_name", "suite", "dataset", "table_name")
+    days = {}
+    for r in port_jobs.contract_quality_run(spark, sf001).collect():
+        days.setdefault(tuple(r[k] for k in keys), []).append((r.date, r.passed))
+    got = {tuple(r[k] for k in keys): r for r in port_jobs.contract_quality_summary(spark, sf001).collect()}
+    assert set(got) == set(days)
+    for key, results in days.items():
+        failing = sorted(d for d, p in results if p is False)
+        undecided = sum(p is None for _, p in results)
+        row = got[key]
+        assert (row.days, row.days_failed, row.days_undecided) == (len(results), len(failing), undecided)
+        assert list(row.failing_days) == failing
+        assert row.passed == (None if undecided == len(results) else not failing)

@@ -136,3 +136,27 @@ def test_unused_contracts_match_rules(spark, request, tables):
     expected = {k: v for k, v in last.items() if k not in recent}
     got = {(r.dp_id, r.dpc_id): r.last_read_date for r in usage_jobs.unused_contracts(spark, base).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_history_append_copies_each_run(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    expected = Counter(_catalog_key(r) for r in brute.snapshot(_rows(base, "catalog_files")))
+    run_ts = dt.datetime(2025, 1, 1, 7)
+    got = catalog_jobs.catalog_history_append(spark, base).collect()
+    assert {(r.ingested_timestamp, r.date) for r in got} <= {(run_ts, run_ts.date())}
+    assert Counter(_catalog_key(r.asDict()) for r in got) == expected
+    # A second run appends a second full copy with its own stamp; the first copy is untouched.
+    from meshlake.plans.storage import scratch_path
+
+    files = spark.read.parquet(f"{base}/catalog_files.parquet")
+    history = scratch_path(spark, "history_test")
+    later = dt.datetime(2025, 1, 2, 7, tzinfo=dt.timezone.utc)
+    for ts in (dt.datetime(2025, 1, 1, 7, tzinfo=dt.timezone.utc), later):
+        catalog_jobs.load_valid_catalog(spark, files, scratch_path(spark, "snap_test"), history,
+                                        scratch_path(spark, "quarantine_test"), run_ts=ts)
+    rows = spark.read.parquet(history).collect()
+    for stamp in (run_ts, dt.datetime(2025, 1, 2, 7)):
+        copy = [r.asDict() for r in rows if r.ingested_timestamp == stamp]
+        assert Counter(_catalog_key(r) for r in copy) == expected
+        assert {r["date"] for r in copy} <= {stamp.date()}

@@ -69,14 +69,16 @@ def test_landing_survives_restart(spark, sf001, arrivals):
     assert expected.select(*cols).exceptAll(landed.select(*cols)).count() == 0
 
 
-def test_counts_stream_within_bounds(spark, sf001, arrivals):
+@pytest.mark.parametrize("dealer", [False, True])
+def test_counts_stream_within_bounds(spark, sf001, arrivals, dealer):
     chunks, events = arrivals
     types = read_table(spark, sf001, "demand_types")
     out, chk = tempfile.mkdtemp(prefix="meshlake-") + "/out", tempfile.mkdtemp(prefix="meshlake-") + "/chk"
     watched = tempfile.mkdtemp(prefix="meshlake-watched-")
     def start():
         return ds.start_daily_counts(
-            ds.read_event_stream(spark, watched, max_files_per_trigger=1), types, out, chk, available_now=True,
+            ds.read_event_stream(spark, watched, max_files_per_trigger=1), types, out, chk, dealer=dealer,
+            available_now=True,
         )
 
     half = len(chunks) // 2
@@ -85,13 +87,14 @@ def test_counts_stream_within_bounds(spark, sf001, arrivals):
     deliver(spark, chunks[half:], watched)
     _run(start)
     run_ts = dt.datetime(2025, 1, 1, 7, tzinfo=dt.timezone.utc)
-    keys = list(dm.AD_KEYS)
+    keys = list(dm.DEALER_KEYS if dealer else dm.AD_KEYS)
+    daily = dm.dealer_visits_per_day if dealer else dm.ad_counts_per_day
     mapped, _ = dm.ingest_events(events, types)
-    full = dm.ad_counts_per_day(mapped, run_ts).select(*keys, F.col("event_count").alias("full"))
+    full = daily(mapped, run_ts).select(*keys, F.col("event_count").alias("full"))
     timely_events = mapped.where(
         F.unix_micros("received_at") - F.unix_micros("event_ts") <= F.lit(2 * 86_400 * 1_000_000)
     )
-    timely = dm.ad_counts_per_day(timely_events, run_ts).select(*keys, F.col("event_count").alias("timely"))
+    timely = daily(timely_events, run_ts).select(*keys, F.col("event_count").alias("timely"))
     got = spark.read.parquet(out).select(*keys, "event_count")
     cond = None
     for k in keys:
