@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meshlake.operators import contracts as con
 from meshlake.operators.checks import daily_calendar, freshness, weekday_band
-from meshlake.plans.tables import overwrite_table
+from meshlake.plans.tables import overwrite_table, require_external
 
 FRESHNESS, AVERAGE_COUNT = "freshness", "average-count"
 
@@ -30,11 +30,17 @@ def port_table(dataset: str, name: str) -> str:
 
 def publish(spark: SparkSession, df: DataFrame, dataset: str, name: str, path: str,
             partition_by: str | None = None) -> str:
-    """Write ``df`` to ``path`` and register it as catalog table ``dataset.name``."""
+    """Write ``df`` to ``path`` and register it as catalog table ``dataset.name``.
+
+    A table already registered under that name is replaced only when it is external (its files are
+    left in place); a managed table is refused, so publishing never deletes data it did not write.
+    """
     overwrite_table(df, path, partition_by)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(dataset)}")
     table = port_table(dataset, name)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if spark.catalog.tableExists(name, dataset):
+        require_external(spark, f"{dataset}.{name}")
+        spark.sql(f"DROP TABLE {table}")
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {table}")

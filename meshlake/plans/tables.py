@@ -99,6 +99,14 @@ def register_table(spark: SparkSession, path: str, name: str | None = None) -> s
     return name
 
 
+def require_external(spark: SparkSession, table: str) -> None:
+    """Refuse a managed table. Dropping a table or partition of an external table only unregisters
+    it (its files stay for the storage lifecycle); on a managed table it would delete data."""
+    kind = spark.catalog.getTable(table).tableType
+    if kind != "EXTERNAL":
+        raise ValueError(f"{table} is a {kind.lower()} table; only external tables are changed here")
+
+
 def expire_partitions(
     spark: SparkSession, table: str, as_of: dt.date | str, days: int = DEFAULT_EXPIRY_DAYS,
     field: str = "date",
@@ -106,8 +114,9 @@ def expire_partitions(
     """Drop the partitions of catalog table ``table`` dated before ``as_of - days``.
 
     The partition list is table metadata (one entry per day), so it is read on the driver. Returns
-    the dropped partition values.
+    the dropped partition values. Only external tables are accepted (``require_external``).
     """
+    require_external(spark, table)
     cutoff = as_date(as_of) - dt.timedelta(days=days)
     expired = []
     for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
