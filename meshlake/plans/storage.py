@@ -39,9 +39,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (a staging folder), through the Hadoop file system."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
