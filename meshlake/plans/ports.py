@@ -38,8 +38,8 @@ def publish(spark: SparkSession, df: DataFrame, dataset: str, name: str, path: s
     overwrite_table(df, path, partition_by)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(dataset)}")
     table = port_table(dataset, name)
-    if spark.catalog.tableExists(name, dataset):
-        require_external(spark, f"{dataset}.{name}")
+    if spark.catalog.tableExists(table):
+        require_external(spark, table)
         spark.sql(f"DROP TABLE {table}")
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     if partition_by:
