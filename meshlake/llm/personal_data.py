@@ -231,8 +231,11 @@ def with_personal_data(docs: DataFrame, model: BoostedTrees) -> DataFrame:
     has no spans.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    base = F.concat(*(F.filter(_matches(text, k, _BASE[k], _HINT[k]), lambda s, k=k: _valid(k, s["value"])) for k in KINDS))
-    docs = docs.withColumn("base_spans", base)
+
+    def valid_matches(kind: str) -> Column:
+        return F.filter(_matches(text, kind, _BASE[kind], _HINT[kind]), lambda s: _valid(kind, s["value"]))
+
+    docs = docs.withColumn("base_spans", F.concat(*map(valid_matches, KINDS)))
     proposed = F.concat(*(_matches(text, *p) for p in _PROPOSALS))
     free = F.filter(proposed, lambda c: ~F.exists("base_spans", lambda b: _overlaps(b, c)))
     # Texts without a digit or a bracketed "at", nearly all, skip the proposals.
