@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -133,23 +134,30 @@ def fit_trees(rows: list[tuple[dict[str, bool], bool]], rounds: int = 30, rate:
     names = list(rows[0][0])
     right = sum(y for _, y in train)
     bias = math.log((right + 1) / (len(train) - right + 1))
-    scores, trees = [bias] * len(train), []
+    # Rows with the same flags always fall into the same leaf, so they are handled as one.
+    same = Counter((tuple(f.values()), y) for f, y in train)
+    cells = sorted({f for f, _ in same})
+    total_of = [same[f, True] + same[f, False] for f in cells]
+    right_of = [same[f, True] for f in cells]
+    flags_of = [dict(zip(names, f)) for f in cells]
+    scores, trees = [bias] * len(cells), []
 
     def leaf(part: list[int]) -> tuple[float, float]:
         """Newton step and loss reduction of a group of rows."""
         p = [1 / (1 + math.exp(-scores[k])) for k in part]
-        g, h = sum(train[k][1] - q for k, q in zip(part, p)), sum(q * (1 - q) for q in p) + 1.0
+        g = sum(right_of[k] - total_of[k] * q for k, q in zip(part, p))
+        h = sum(total_of[k] * q * (1 - q) for k, q in zip(part, p)) + 1.0
         return g / h, g * g / h
 
     def split(part: list[int]) -> tuple[str, list[int], list[int]]:
         def gain(name: str) -> float:
-            return sum(leaf([k for k in part if train[k][0][name] == side])[1] for side in (False, True))
+            return sum(leaf([k for k in part if flags_of[k][name] == side])[1] for side in (False, True))
 
         best = max(names, key=gain)
-        return best, [k for k in part if not train[k][0][best]], [k for k in part if train[k][0][best]]
+        return best, [k for k in part if not flags_of[k][best]], [k for k in part if flags_of[k][best]]
 
     for _ in range(rounds):
-        top, *sides = split(list(range(len(train))))
+        top, *sides = split(list(range(len(cells))))
         branches = []
         for side in sides:
             name, no, yes = split(side)
