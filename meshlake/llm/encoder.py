@@ -16,7 +16,7 @@ END_ID = 0
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 # Pieces whose ids a Python worker keeps, some 200 bytes each.
-_CACHED_PIECES = 800_000
+_CACHED_PIECES = 1_300_000
 
 
 def _byte_class(members: str) -> np.ndarray:
@@ -82,6 +82,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # the names of special tokens are ordinary text
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._tokens = self._tokenizer.model.tokenize
         self._code = "H" if self.dtype.itemsize == 2 else "I"
         self._pieces: dict[int, bytes] = {}
 
@@ -99,7 +100,7 @@ class Encoder:
             words = [text.replace(" ", _SPACE) if text.isascii() else piece.decode("latin-1").translate(_CHARACTERS)]
         else:
             words = [word for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-        return array(self._code, [t.id for word in words for t in self._tokenizer.model.tokenize(word)]).tobytes()
+        return array(self._code, [t.id for word in words for t in self._tokens(word)]).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text and the end id; a null text is an empty one."""
