@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +37,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
         floor = large.groupBy("a").agg(F.min("b").alias("m"))
         moved = large.join(floor, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = cut_lineage(moved.union(floor.select("a", F.col("m").alias("b"))).distinct())
+
+
+def spanning_edges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the links a[i] - b[i], reduced to one edge per node: each node, and the smallest it reaches."""
+    nodes, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
+    x, y = np.split(ends, 2)
+    low = np.arange(len(nodes))
+    while True:
+        before = low.copy()
+        np.minimum.at(low, x, low[y])
+        np.minimum.at(low, y, low[x])
+        low = low[low]
+        if np.array_equal(before, low):
+            return nodes, nodes[low]
+
+
+def block_pairs(rows: DataFrame, group: list[str], node: str, block_rows: int) -> DataFrame:
+    """Deal the rows of each group to blocks and repeat them for each pair of blocks of the group.
+
+    Adds own and other (the two blocks) and side (0 for a row of ``own``, 1 of ``other``). Grouped by
+    ``group``, own and other, all rows of a group meet, and no part holds more than two blocks.
+    """
+    counts = rows.groupBy(*group).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    dealt = rows.join(counts, group).withColumn("block", F.pmod(F.xxhash64(node), "blocks"))
+    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return dealt.withColumns({
+        "own": F.least("block", "with"), "other": F.greatest("block", "with"), "side": (F.col("block") > F.col("with")).cast("int")
+    }).drop("block", "with", "blocks")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshlake.llm.batches import ragged, table_batch, text_slices
-from meshlake.llm.components import connected_components
+from meshlake.llm.components import block_pairs, connected_components, spanning_edges
 from meshlake.llm.shingles import mix, shingle_sets
 from meshlake.plans.storage import scratch_path
 
@@ -19,6 +20,8 @@ LINK_PERCENT = 85
 # A pair of similarity 0.85 shares a band of 6 coordinates with probability 0.85^6, so it misses all
 # 24 bands with probability 1.2e-5; unrelated pairs (below 0.2) meet in one of 650.
 BANDS, ROWS = 24, 6
+# Documents in each of the two blocks that one task compares.
+BLOCK_ROWS = 1000
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 4 * BANDS * ROWS, dtype=np.uint64)
@@ -86,6 +89,41 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _links_between(group: pd.DataFrame) -> pd.DataFrame:
+    """Links among the documents of two blocks, reduced to edges that connect the same documents."""
+    sides = [group[group["side"] == s] for s in (0, 1)]
+    if group["own"].iloc[0] == group["other"].iloc[0]:
+        sides[1] = sides[0]
+    sets = [[s for k in range(0, len(g), 500) for s in shingle_sets(g["text"].tolist()[k : k + 500], SHINGLE_WORDS)] for g in sides]
+    if not all(sets):
+        return pd.DataFrame({"a": [], "b": []})
+    size = [np.array([len(s) for s in of]) for of in sets]
+    shared = np.intersect1d(*(np.unique(np.concatenate(of)) for of in sets), assume_unique=True)
+    cells = []
+    for of, n in zip(sets, size):
+        flat = np.concatenate(of)
+        at = np.searchsorted(shared, flat)
+        held = shared[np.minimum(at, len(shared) - 1)] == flat if len(shared) else np.zeros(len(flat), bool)
+        cells.append((np.repeat(np.arange(len(n)), n)[held], at[held]))
+    common = np.zeros((len(size[0]), len(size[1])), np.float32)
+    # Counts of common shingles as products of 0/1 tables, some columns at a time.
+    order = [np.argsort(c, kind="stable") for _, c in cells]
+    cells = [(r[o], c[o]) for (r, c), o in zip(cells, order)]
+    for low in range(0, len(shared), 4096):
+        tables = []
+        for (rows, columns), n in zip(cells, size):
+            a, b = np.searchsorted(columns, (low, low + 4096))
+            table = np.zeros((len(n), min(4096, len(shared) - low)), np.float32)
+            table[rows[a:b], columns[a:b] - low] = 1
+            tables.append(table)
+        common += tables[0] @ tables[1].T
+    i, j = np.nonzero(100 * common >= LINK_PERCENT * (size[0][:, None] + size[1][None] - common))
+    a, b = (g["doc_id"].to_numpy() for g in sides)
+    nodes, peers = spanning_edges(a[i], b[j])
+    apart = nodes != peers
+    return pd.DataFrame({"a": nodes[apart], "b": peers[apart]})
+
+
 def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Of candidate pairs (a, b), those whose texts are linked. Only the texts of candidates move."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -103,9 +141,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Documents with equal sets form a class that only its smallest doc_id represents from then on.
     Representatives that share a band key are candidates. Each is first compared with the smallest
-    of its bucket, which settles a bucket of n near copies with n - 1 comparisons; then whatever a
-    bucket still holds of different components is compared with each other, so no link is lost to
-    the short cut. All links are confirmed on full sets.
+    of its bucket, which settles a bucket of n near copies with n - 1 comparisons. Buckets that still
+    hold several components are joined to families, whose members are all compared with each other,
+    block by block, so no link is lost to the short cut. All links are confirmed on full sets.
 
     Null and empty texts have an empty set and link with nothing. Rows that repeat a doc_id are the
     same document and get the same component. A row with a null doc_id can belong to a component
@@ -134,20 +172,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = connected_components(links)
 
     labelled = buckets.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "band", "doc", "n_shingles", "hub", F.coalesce("component", "doc").alias("component")
+        "band", "doc", "hub", F.coalesce("component", "doc").alias("component")
     )
     mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     rest = labelled.join(mixed.select("band"), "band", "left_semi")
-    other = rest.toDF("band", "b", "size_b", "hub_b", "component_b")
-    cross = (
-        rest.join(other, "band")
-        .where("component < component_b and doc <> hub and b <> hub_b")
-        .where(f"100 * least(n_shingles, size_b) >= {LINK_PERCENT} * greatest(n_shingles, size_b)")
-        .select(F.col("doc").alias("a"), "b")
-        .distinct()
-    )
+    families = connected_components(rest.select(F.col("doc").alias("a"), F.col("hub").alias("b")))
+    texts = docs.join(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id").dropDuplicates(["doc_id"])
+    met = block_pairs(texts, ["family"], "doc_id", BLOCK_ROWS).groupBy("family", "own", "other")
     late_path = scratch_path(spark, "near-text-late")
-    _verify(cross, docs).distinct().write.parquet(late_path)
+    met.applyInPandas(_links_between, "a long, b long").write.parquet(late_path)
     late = spark.read.parquet(late_path)
     if not late.isEmpty():
         groups = connected_components(links.union(late))

@@ -8,10 +8,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meshlake.llm.components import connected_components
+from meshlake.llm.components import block_pairs, connected_components, spanning_edges
 from meshlake.plans.storage import scratch_path
 
 COSINE = 0.93
@@ -71,22 +71,13 @@ def _block_links(group: pd.DataFrame) -> pd.DataFrame:
     i, j = i[apart], j[apart]
     # Weighted by the copies each vector stands for.
     links_a = np.bincount(i, right["copies"].to_numpy()[j], len(a))
-    # Spread the smallest id along links until it rests; a node then needs one edge to it.
-    low_a, low_b = a.copy(), b.copy()
-    while len(i):
-        before = low_a.copy(), low_b.copy()
-        np.minimum.at(low_a, i, low_b[j])
-        np.minimum.at(low_b, j, low_a[i])
-        if same:
-            low_a = low_b = np.minimum(low_a, low_b)
-        if np.array_equal(before[0], low_a) and np.array_equal(before[1], low_b):
-            break
-    out = [pd.DataFrame({"node": a, "peer": low_a, "links": links_a.astype(np.int64)})]
+    links_b = np.bincount(j, left["copies"].to_numpy()[i], len(b))
+    nodes, peers = spanning_edges(a[i], b[j])
+    out = [pd.DataFrame({"node": nodes, "peer": peers, "links": 0}), pd.DataFrame({"node": a, "peer": a, "links": links_a.astype(np.int64)})]
     if not same:
-        links_b = np.bincount(j, left["copies"].to_numpy()[i], len(b))
-        out.append(pd.DataFrame({"node": b, "peer": low_b, "links": links_b.astype(np.int64)}))
+        out.append(pd.DataFrame({"node": b, "peer": b, "links": links_b.astype(np.int64)}))
     found = pd.concat(out)
-    return found[found["links"] > 0]
+    return found[(found["links"] > 0) | (found["node"] != found["peer"])]
 
 
 def near_duplicate_vectors(vectors: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -115,14 +106,7 @@ def near_duplicate_vectors(vectors: DataFrame, block_rows: int = BLOCK_ROWS) ->
     path = scratch_path(spark, "vector-classes")
     classes.withColumn("width", F.size("unit")).write.parquet(path)
     classes = spark.read.parquet(path)
-    counts = classes.groupBy("label", "width").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    dealt = classes.join(F.broadcast(counts), ["label", "width"]).withColumn("block", F.pmod(F.xxhash64("class_id"), "blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    spread = dealt.withColumn("with", every)
-    spread = spread.select(
-        "label", "width", "class_id", "copies", "unit", F.least("block", "with").alias("own"), F.greatest("block", "with").alias("other"),
-        (F.col("block") > F.col("with")).cast("int").alias("side"),
-    )
+    spread = block_pairs(classes, ["label", "width"], "class_id", block_rows)
     links_path = scratch_path(spark, "vector-links")
     spread.groupBy("label", "width", "own", "other").applyInPandas(_block_links, "node long, peer long, links long").write.parquet(links_path)
     links = spark.read.parquet(links_path)
