@@ -30,13 +30,13 @@ BITS_PER_ENTRY = 8
 PROBES = 4
 # Words whose exact counts every worker holds; counts of the others are joined.
 FREQUENT_WORDS = 1 << 19
-# Weight of the one-word estimate in the two-word one, in occurrences of the first word.
-SMOOTHING = 50.0
+# Share of the two-word estimate in a probability; the one-word estimate has the rest.
+PAIR_SHARE = 0.15
 
 END = np.uint64(0x5EED0E2D)
 _PAIR = np.uint64(0xA24BAED4963EE407)
 # Distinct n-grams that a task gathers before it hands them on.
-_HELD = 4_000_000
+_HELD = 1_500_000
 
 
 def _token_stream(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +111,7 @@ def learn_words(docs: DataFrame) -> WordModel:
     """Count the words and word pairs of all whole texts of ``docs`` (text; null is empty)."""
     spark = docs.sparkSession
     texts = docs.select(F.col("text").cast("string").alias("text"))
-    segments = 1 << max(4, (2 * texts.rdd.getNumPartitions()).bit_length())
+    segments = 1 << max(4, (4 * texts.rdd.getNumPartitions()).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Partial counts: for each segment, its word keys, pair keys and their counts."""
@@ -175,9 +175,9 @@ def learn_words(docs: DataFrame) -> WordModel:
         out |= {"keys": keys[kept].tobytes(), "levels": level[kept].astype(np.uint8).tobytes(), "entries": entries}
         return pd.DataFrame([out])
 
-    partial_path, total_path = scratch_path(spark, "word-partials"), scratch_path(spark, "word-totals")
-    texts.mapInArrow(count, "segment int, pairs boolean, keys binary, often binary, counts binary").write.parquet(partial_path)
-    spark.read.parquet(partial_path).groupBy("segment").applyInPandas(
+    total_path = scratch_path(spark, "word-totals")
+    partial = texts.mapInArrow(count, "segment int, pairs boolean, keys binary, often binary, counts binary")
+    partial.groupBy("segment").applyInPandas(
         add_up, "segment int, words array<long>, word_counts array<long>, keys binary, levels binary, entries array<long>"
     ).write.parquet(total_path)
     totals = spark.read.parquet(total_path)
@@ -259,7 +259,7 @@ def score_words(docs: DataFrame, model: WordModel) -> DataFrame:
             before_count = one[np.concatenate(([np.flatnonzero(tokens == END)[0]], np.arange(len(tokens) - 1)))]
             two = counts.counts(_pair_keys(tokens))
             share = (one + 1) / denominator
-            p = (two + SMOOTHING * share) / (np.maximum(before_count, two) + SMOOTHING)
+            p = PAIR_SHARE * two / np.maximum(np.maximum(before_count, two), 1) + (1 - PAIR_SHARE) * share
             yield table_batch({
                 "row": row + np.arange(len(texts)), "doc_id": part.column("doc_id"), "n_tokens": n,
                 "n_known": n - np.add.reduceat(rare.astype(np.int64), begins), "known_sum": sums,
