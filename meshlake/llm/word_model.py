@@ -201,7 +201,7 @@ def learn_words(docs: DataFrame) -> WordModel:
         cut -= 1
         room -= entries[cut]
     wanted = BITS_PER_ENTRY * max(sum(entries[cut:]), 1)
-    segment_bits = min(max(1 << math.ceil(math.log2(wanted / segments)), 64), max(8 * FILTER_BYTES // segments, 64))
+    segment_bits = min(1 << max(math.ceil(math.log2(wanted / segments)), 6), max(8 * FILTER_BYTES // segments, 64))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
