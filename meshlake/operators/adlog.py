@@ -40,6 +40,11 @@ def dedupe_versions(log: DataFrame) -> DataFrame:
     return _pick(log.select(*LOG_COLUMNS), VERSION_KEY, DEDUP_ORDER).select(*LOG_COLUMNS)
 
 
+def latest_versions(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys`` by the same order as ``dedupe_versions``."""
+    return _pick(rows, tuple(keys), DEDUP_ORDER)
+
+
 def union_ad_logs(business: DataFrame, deleted: DataFrame) -> DataFrame:
     """All changes with an ``is_deleted`` marker: de-duplicated business rows and deletion rows."""
     return dedupe_versions(business).withColumn("is_deleted", F.lit(False)).unionByName(

@@ -34,7 +34,7 @@ def bot_features(events: DataFrame) -> DataFrame:
         .join(ad_day, ["ad_id", "date"], "left")
         .withColumns(
             {
-                "hour": F.hour(F.from_utc_timestamp("event_ts", "UTC")).cast("double"),
+                "hour": F.pmod(F.floor(F.unix_micros("event_ts") / F.lit(3_600_000_000)), F.lit(24)).cast("double"),
                 "log_delay_s": F.log1p(F.greatest(delay, F.lit(0.0))),
                 "has_ad": F.col("ad_id").isNotNull().cast("double"),
                 "log_seller_day_events": F.log1p(F.coalesce("seller_day_events", F.lit(0)).cast("double")),

@@ -247,6 +247,8 @@ def history_changes(history: DataFrame) -> DataFrame:
     )
     # One fingerprint set per contract and run; duplicate ids in one run compare as a sorted set.
     per_run = rows.groupBy(*key, "run").agg(F.array_sort(F.collect_list("fingerprint")).alias("fp"))
+    # A struct equals another also where both hold a NULL, so contracts without an id are matched too.
+    per_run = per_run.select(F.struct(*key).alias("contract"), "run", "fp")
     # Runs are few (one per load), so ordering them in one partition is cheap.
     ordered = rows.select("run").distinct().withColumn("prev_run", F.lag("run").over(Window.orderBy("run")))
     cur = per_run.join(ordered, "run")
@@ -254,12 +256,12 @@ def history_changes(history: DataFrame) -> DataFrame:
     shifted = per_run.withColumnRenamed("run", "prev_run").withColumnRenamed("fp", "prev_fp").join(
         ordered.where(F.col("prev_run").isNotNull()), "prev_run"
     ).drop("prev_run")
-    paired = cur.join(shifted, key + ["run"], "full_outer")
+    paired = cur.join(shifted, ["contract", "run"], "full_outer")
     change = (
         F.when(F.col("fp").isNull(), F.lit("removed"))
         .when(F.col("prev_fp").isNull(), F.lit("added"))
         .when(F.col("fp") != F.col("prev_fp"), F.lit("changed"))
     )
     return paired.where(F.col("fp").isNull() | F.col("prev_run").isNotNull()).select(
-        *key, "run", change.alias("change")
+        *[F.col(f"contract.{c}").alias(c) for c in key], "run", change.alias("change")
     ).where(F.col("change").isNotNull())

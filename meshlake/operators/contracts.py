@@ -158,15 +158,13 @@ def contract_lineage(contracts: DataFrame) -> DataFrame:
     )
 
 
-def lineage_closure(
-    lineage: DataFrame, max_rounds: int | None = None, checkpoint_every: int = 4
-) -> DataFrame:
+def lineage_closure(lineage: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """All (file_path, ancestor_file) pairs reachable by one or more contract edges, with the least
     number of edges. Cycles end the walk: a file on a cycle is its own ancestor at the cycle length.
 
     Semi-naive evaluation: each round extends only the pairs found in the previous round, and keeps
     the ones not seen before, so the number of rounds is the longest shortest path. The walk ends by
-    itself (the set of pairs only grows and is finite); ``max_rounds`` stops it early when given.
+    itself, since the set of pairs only grows and is finite.
     """
     # The edge list is read by every round, so it is materialised once.
     edges = cut_lineage(
@@ -177,7 +175,7 @@ def lineage_closure(
     known = edges.withColumn("depth", F.lit(1))
     frontier = known
     depth = 1
-    while max_rounds is None or depth < max_rounds:
+    while True:
         depth += 1
         step = (
             frontier.select(F.col("src"), F.col("dst").alias("mid"))

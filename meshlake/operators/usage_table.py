@@ -54,7 +54,7 @@ def schema_violations(df: DataFrame, schema: T.StructType = USAGE) -> DataFrame:
         e = F.col(f.name).isNotNull() & casts[f.name].isNull()
         bad_type = e if bad_type is None else bad_type | e
     missing = [f.name for f in schema.fields if f.name not in df.columns]
-    reason = F.when(casts["date"].isNull(), F.lit("date_null"))
+    reason = F.when(F.col("date").isNull(), F.lit("date_null"))
     if bad_type is not None:
         reason = reason.when(bad_type, F.lit("type"))
     if missing:

@@ -19,7 +19,9 @@ from meshlake.plans.storage import cut_lineage, scratch_path
 from meshlake.plans.tables import (
     expire_partitions,
     overwrite_table,
+    read_back,
     register_table,
+    replace_days,
     replace_partitions,
 )
 from meshlake.sources.tables import AD_LOG, read_table
@@ -66,9 +68,19 @@ def ingest_ad_log(
 ) -> str:
     """Daily load: write the completed days of both logs into their date partitions, erase VINs of
     deleted listings in earlier partitions too, and drop partitions past the retention period.
+    A version that an earlier load stored under another day stays only where it is the latest.
     Returns the catalog name of the table."""
-    rows = ad_log_rows(business, deleted, as_of, years)
-    replace_partitions(rows, table_path, "date", ("id",))
+    rows = cut_lineage(ad_log_rows(business, deleted, as_of, years))
+    key = [*al.VERSION_KEY, "is_deleted"]
+    days = [r["date"] for r in rows.select("date").distinct().collect()]
+    elsewhere = read_back(spark, table_path, rows.schema).where(~F.col("date").isin(days))
+    again = elsewhere.join(rows.select(*key), key, "left_semi")
+    moved = [r["date"] for r in again.select("date").distinct().collect()]
+    if moved:
+        others = elsewhere.where(F.col("date").isin(moved)).join(rows.select(*key), key, "left_anti")
+        latest = al.latest_versions(rows.unionByName(again), key).select(*INGEST_COLUMNS)
+        rows = latest.unionByName(others.select(*INGEST_COLUMNS))
+    replace_days(rows, table_path, [*days, *moved], "date", ("id",))
     erase_vins_in_table(spark, table_path, deleted)
     name = register_table(spark, table_path, table_name)
     cutoff = al.minus_years(as_date(as_of), years)

@@ -68,11 +68,10 @@ def load_catalog(
     history_path: str,
     run_ts: dt.datetime = RUN_TS,
     root: str = cat.DEFAULT_ROOT,
-    max_reported: int = 50,
 ) -> DataFrame:
     """Strict load: validate every eligible document, and only when all pass overwrite the snapshot
     and append the same rows, with the same ``run_ts``, to the history (partitioned by date)."""
-    failures = cat.validation_failures(files, root).limit(max_reported).collect()
+    failures = cat.validation_failures(files, root).collect()
     if failures:
         raise CatalogValidationError(failures)
     snapshot = cat.catalog_snapshot(files, run_ts, root, quarantine=False)
@@ -135,11 +134,11 @@ def catalog_snapshot_valid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def catalog_history_append(spark: SparkSession, base_dir: str) -> DataFrame:
     history = scratch_path(spark, "metadata_history")
-    load_valid_catalog(
+    written = load_valid_catalog(
         spark, _files(spark, base_dir), scratch_path(spark, "metadata_snapshot"), history,
         scratch_path(spark, "catalog_quarantine"),
-    )
-    return spark.read.parquet(history).select(*HISTORY_COLUMNS)
+    ).withColumnRenamed("last_updated", "ingested_timestamp")
+    return spark.read.schema(written.schema).parquet(history).select(*HISTORY_COLUMNS)
 
 
 def skipped_catalog_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meshlake.functions.time import as_date, utc_timestamp
 from meshlake.operators import demand as dm
 from meshlake.plans.storage import scratch_path
-from meshlake.plans.tables import replace_partitions
+from meshlake.plans.tables import read_back, replace_days, replace_partitions
 from meshlake.sources.tables import read_table
 
 RUN_TS = dt.datetime(2025, 1, 1, 7, 0, 0, tzinfo=dt.timezone.utc)
@@ -45,15 +45,18 @@ def rerun_counts(
     dealer: bool = False,
 ) -> DataFrame:
     """Recompute the daily counts for event days in [start, end] from all events, whatever their
-    arrival, and replace exactly those date partitions of the counts table at ``table_path``."""
+    arrival, and replace exactly those date partitions of the counts table at ``table_path``. A day
+    that has no events any more ends up empty."""
     start, end = as_date(start), as_date(end)
     mapped, _ = dm.ingest_events(events_of_days(events, start, end), types)
     mapped = mapped.where(F.col("date").between(F.lit(start), F.lit(end)))
     counts = dm.dealer_visits_per_day(mapped, run_ts) if dealer else dm.ad_counts_per_day(mapped, run_ts)
     keys = dm.DEALER_KEYS if dealer else dm.AD_KEYS
     cluster = ("sellerid",) if dealer else ("ad__sellerid", "ad__id")
-    replace_partitions(counts, table_path, "date", cluster)
-    written = spark.read.parquet(table_path).where(F.col("date").between(F.lit(start), F.lit(end)))
+    in_range = F.col("date").between(F.lit(start), F.lit(end))
+    stored = read_back(spark, table_path, counts.schema).where(in_range).select("date").distinct()
+    replace_days(counts, table_path, [r["date"] for r in stored.collect()], "date", cluster)
+    written = read_back(spark, table_path, counts.schema).where(in_range)
     return written.select(*keys, "event_count", "last_updated")
 
 
@@ -87,15 +90,17 @@ def _dealer_visits(spark: SparkSession, base_dir: str) -> DataFrame:
 def ad_counts_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily ad counts, written to a date-partitioned counts table and read back."""
     path = scratch_path(spark, "ad_counts_per_day")
-    replace_partitions(_ad_counts(spark, base_dir), path, "date", ("ad__sellerid", "ad__id"))
-    return spark.read.parquet(path).select(*dm.AD_KEYS, "event_count", "last_updated")
+    counts = _ad_counts(spark, base_dir)
+    replace_partitions(counts, path, "date", ("ad__sellerid", "ad__id"))
+    return read_back(spark, path, counts.schema).select(*dm.AD_KEYS, "event_count", "last_updated")
 
 
 def dealer_visits_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily dealer visits, written to a date-partitioned table and read back."""
     path = scratch_path(spark, "dealer_visits_per_day")
-    replace_partitions(_dealer_visits(spark, base_dir), path, "date", ("sellerid",))
-    return spark.read.parquet(path).select(*dm.DEALER_KEYS, "event_count", "last_updated")
+    visits = _dealer_visits(spark, base_dir)
+    replace_partitions(visits, path, "date", ("sellerid",))
+    return read_back(spark, path, visits.schema).select(*dm.DEALER_KEYS, "event_count", "last_updated")
 
 
 def ad_total_demand(spark: SparkSession, base_dir: str) -> DataFrame:

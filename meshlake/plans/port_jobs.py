@@ -29,9 +29,11 @@ def _demand_port(snapshot: DataFrame) -> tuple[str, str] | None:
     rows = (
         con.contract_ports(snapshot)
         .where((F.col("system") == "bigquery") & F.col("view_name").isin(*DEMAND_VIEWS))
-        .select("dataset", "table_name").distinct().limit(2).collect()
+        .select("dataset", "table_name").distinct().collect()
     )
-    return (rows[0]["dataset"], rows[0]["table_name"]) if len(rows) == 1 else None
+    if len(rows) > 1:
+        raise ValueError(f"the demand views are declared on several tables: {sorted(map(tuple, rows))}")
+    return (rows[0]["dataset"], rows[0]["table_name"]) if rows else None
 
 
 def publish_demand(spark: SparkSession, base_dir: str, snapshot: DataFrame) -> None:
@@ -57,8 +59,8 @@ def publish_demand(spark: SparkSession, base_dir: str, snapshot: DataFrame) -> N
 
 
 def _contract_of_view(snapshot: DataFrame, view: str) -> str | None:
-    rows = con.contract_ports(snapshot).where(F.col("view_name") == view).select("dpc_id").limit(1).collect()
-    return rows[0]["dpc_id"] if rows else None
+    """The contract that publishes the view; of several, the one with the smallest id."""
+    return con.contract_ports(snapshot).where(F.col("view_name") == view).agg(F.min("dpc_id")).first()[0]
 
 
 def open_contract_port(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -67,15 +67,16 @@ def resolve_port(snapshot: DataFrame, dpc_id: str) -> tuple[str, str, str | None
 def open_port(spark: SparkSession, snapshot: DataFrame, dpc_id: str) -> DataFrame:
     """The table or view a contract publishes (the view when the port names one)."""
     dataset, table, view = resolve_port(snapshot, dpc_id)
-    name = view if view and spark.catalog.tableExists(f"{dataset}.{view}") else table
+    name = view if view and spark.catalog.tableExists(port_table(dataset, view)) else table
     return spark.table(port_table(dataset, name))
 
 
 def quality_run(
     spark: SparkSession, snapshot: DataFrame, checks: DataFrame, start: dt.date, end: dt.date,
 ) -> DataFrame:
-    """Run the declared ``freshness`` and ``average-count`` checks of every contract whose port
-    table is in the catalog, on that table's rows per ``date`` over [start, end].
+    """Run the declared ``freshness`` and ``average-count`` checks of every contract on its port
+    table's rows per ``date`` over [start, end]. A check whose table is not in the catalog, or has no
+    ``date`` column, gives one row without a day or verdict, and the reason.
 
     ``checks`` are contract check rows (file_path, dpc_id, name, tool_name, suite, ...). One row per
     contract, check and day: n, passed, and for the volume band its baseline and bounds.
@@ -89,7 +90,7 @@ def quality_run(
     # The list of distinct port tables is catalog metadata (one entry per published table).
     daily = None
     for r in ports.select("dataset", "table_name").distinct().collect():
-        if not (r["dataset"] and r["table_name"]) or not spark.catalog.tableExists(f"{r['dataset']}.{r['table_name']}"):
+        if not (r["dataset"] and r["table_name"]) or not spark.catalog.tableExists(port_table(r["dataset"], r["table_name"])):
             continue
         table = spark.table(port_table(r["dataset"], r["table_name"]))
         if "date" not in table.columns:
@@ -100,15 +101,21 @@ def quality_run(
         groups = spark.range(1).select(F.lit(r["dataset"]).alias("dataset"), F.lit(r["table_name"]).alias("table_name"))
         cal = daily_calendar(groups, start, end, counts, ["dataset", "table_name"])
         daily = cal if daily is None else daily.unionByName(cal)
-    schema = ("dpc_id string, check_name string, suite string, dataset string, table_name string, date date, "
-              "n bigint, passed boolean, baseline_days int, low double, high double")
+    declared = checks.where(F.col("name").isin(FRESHNESS, AVERAGE_COUNT)).select(
+        "dpc_id", F.col("name").alias("check_name"), "suite"
+    ).distinct().join(ports, "dpc_id", "left")
+    unchecked = declared if daily is None else declared.join(
+        daily.select("dataset", "table_name").distinct(), ["dataset", "table_name"], "left_anti"
+    )
+    undecided = unchecked.selectExpr(
+        "dpc_id", "check_name", "suite", "dataset", "table_name", "cast(null as date) as date", "cast(null as bigint) as n",
+        "cast(null as boolean) as passed", "cast(null as int) as baseline_days", "cast(null as double) as low",
+        "cast(null as double) as high", "'no table with dates at the port' as reason",
+    )
     if daily is None:
-        return spark.createDataFrame([], schema)
+        return undecided
     band = weekday_band(daily, ["dataset", "table_name"])
     fresh = freshness(daily)
-    declared = checks.where(F.col("name").isin(FRESHNESS, AVERAGE_COUNT)).select(
-        "dpc_id", F.col("name").alias("check_name"), "suite"
-    ).distinct().join(ports, "dpc_id")
     by_fresh = declared.where(F.col("check_name") == FRESHNESS).join(fresh, ["dataset", "table_name"]).select(
         "dpc_id", "check_name", "suite", "dataset", "table_name", "date", "n", "passed",
         F.lit(None).cast("int").alias("baseline_days"), F.lit(None).cast("double").alias("low"),
@@ -117,4 +124,4 @@ def quality_run(
     by_band = declared.where(F.col("check_name") == AVERAGE_COUNT).join(band, ["dataset", "table_name"]).select(
         "dpc_id", "check_name", "suite", "dataset", "table_name", "date", "n", "passed", "baseline_days", "low", "high"
     )
-    return by_fresh.unionByName(by_band)
+    return by_fresh.unionByName(by_band).withColumn("reason", F.lit(None).cast("string")).unionByName(undecided)

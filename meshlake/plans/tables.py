@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meshlake.functions.time import as_date
+from meshlake.plans.storage import cut_lineage
 
 DEFAULT_EXPIRY_DAYS = 720
 
@@ -57,6 +60,31 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str = "date",
     ).parquet(path)
 
 
+def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], partition_by: str = "date",
+                 cluster_by: tuple[str, ...] = ()) -> None:
+    """Make the listed days, and any other day of ``df``, hold exactly the rows of ``df``.
+
+    A listed day without rows ends up empty; days that are neither listed nor in ``df`` stay as they
+    are. ``df`` is materialised first, so it may read the table it replaces.
+    """
+    df = cut_lineage(df)
+    filled = {r[0] for r in df.select(partition_by).distinct().collect()}
+    replace_partitions(df, path, partition_by, cluster_by)
+    nothing = df.where(F.lit(False)).drop(partition_by).coalesce(1)
+    for day in sorted(set(days) - filled):
+        nothing.write.mode("overwrite").parquet(f"{path}/{partition_by}={day}")
+
+
+def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path`` in its declared schema; one that was never written has no rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_partitioned(df: DataFrame, path: str, field: str | None = "date",
                       cluster_by: tuple[str, ...] = ()) -> None:
     """Write a new table with one partition per value of ``field`` (None: unpartitioned) and rows
