@@ -67,6 +67,9 @@ def test_opened_port_returns_published_counts(spark, sf001):
 
 def test_freshness_verdicts_match_day_counts(spark, sf001):
     run = port_jobs.contract_quality_run(spark, sf001).where(F.col("check_name") == "freshness").collect()
+    # A check whose table was not published has one row with the reason and no verdict.
+    assert all((r.date, r.n, r.passed) == (None, None, None) for r in run if r.reason)
+    run = [r for r in run if not r.reason]
     assert run, "the catalog declares freshness checks"
     per_day = Counter(r.date for r in demand_jobs.mapped_events(spark, sf001).select("date").collect())
     start, end = port_jobs.CHECK_RANGE
