@@ -51,7 +51,9 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
 def train_dictionary(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> bytes:
     """A Zstandard dictionary learned from a bounded sample of the pages; empty if they are too few."""
     html = F.col("html").cast("string")
-    fit = pages.select(html.alias("html")).where(F.octet_length("html").between(1, SAMPLE_PAGE_BYTES)).distinct()
+    # Payloads are drawn by their hashes, so only about as many as are wanted leave the scan.
+    drawn = F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1))) < sample_pages
+    fit = pages.select(html.alias("html")).where(F.octet_length("html").between(1, SAMPLE_PAGE_BYTES) & drawn).distinct()
     sample = [r["html"].encode() for r in fit.orderBy(F.xxhash64("html"), "html").limit(sample_pages).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, sample).as_bytes()
