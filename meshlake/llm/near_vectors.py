@@ -21,6 +21,8 @@ PROJECTIONS = 48
 # of a pair that is just similar enough.
 WINDOW = 1.0
 BLOCK_ROWS = 2048
+# Queries counted at a time, so that their counts stay in the processor's cache.
+QUERY_ROWS = 32
 
 
 def needed_collisions(projections: int = PROJECTIONS, window: float = WINDOW, recall: float = RECALL) -> int:
@@ -42,15 +44,21 @@ def _candidates(queries: np.ndarray, others: np.ndarray, seed: int = 3) -> tuple
     size = queries.shape[1]
     lines = np.random.default_rng(seed).standard_normal((size, PROJECTIONS)).astype(np.float32)
     half = WINDOW * math.sqrt(2 - 2 * COSINE)
-    counts = np.zeros((len(queries), len(others)), np.uint8)
+    small = np.min_scalar_type(len(others))
+    windows = []
     for q, o in zip((queries @ lines).T, (others @ lines).T):
         order = np.argsort(o)
+        rank = np.empty(len(o), small)
+        rank[order] = np.arange(len(o))
+        # Each query's window is a run of ranks in the sorted projection.
         low, high = (np.searchsorted(o[order], q + side) for side in (-half, half))
-        # Each query's window is a run of the sorted projection.
-        run = np.zeros((len(q), len(o) + 1), np.int8)
-        np.add.at(run, (np.arange(len(q)), low), 1)
-        np.add.at(run, (np.arange(len(q)), high), -1)
-        counts[:, order] += np.cumsum(run, axis=1, dtype=np.int8)[:, :-1].view(np.uint8)
+        windows.append((rank, low.astype(small)[:, None], (high - low).astype(small)[:, None]))
+    counts = np.zeros((len(queries), len(others)), np.uint8)
+    for k in range(0, len(queries), QUERY_ROWS):
+        part = slice(k, k + QUERY_ROWS)
+        for rank, low, width in windows:
+            # Unsigned: a rank below the window wraps round to a number beyond its width.
+            counts[part] += rank - low[part] < width[part]
     return np.nonzero(counts >= needed_collisions())
 
 
