@@ -246,3 +246,35 @@ def demand_per_listing_day(ad_totals: DataFrame, lifetime: DataFrame) -> DataFra
     return listed.join(views, "ad__id").select(
         "id", "ad_view", "listed_days", (F.col("ad_view") / F.col("listed_days")).cast("double").alias("views_per_day")
     )
+
+
+def with_listing_state(events: DataFrame, changes: DataFrame) -> DataFrame:
+    """``events`` (ad_id, date and others) with the state their listing was in that day: version,
+    lifecycleStatus, is_deleted and state_date, NULL where no change is dated that early.
+
+    States are looked up once per listing and day with events, so a much-viewed listing costs one row
+    a day in the sorted step; the events themselves are only joined on (ad_id, date).
+    """
+    per_day = changes.where("id >= 0").groupBy(F.col("id").cast("string").alias("ad_id"), "date").agg(
+        F.max(F.struct(*LATEST_ORDER)).alias("state")
+    )
+    asked = events.where("ad_id is not null").select("ad_id", "date").distinct()
+    both = per_day.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    so_far = Window.partitionBy("ad_id").orderBy("date", "asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = both.withColumn("state", F.last("state", ignorenulls=True).over(so_far)).where("asked").select(
+        "ad_id", "date", "state.version", "state.lifecycleStatus", "state.is_deleted", F.col("state.date").alias("state_date")
+    )
+    return events.join(known, ["ad_id", "date"], "left")
+
+
+def live_ad_interest(changes: DataFrame, events: DataFrame, types: tuple[str, ...], day: dt.date, days: int = 30) -> DataFrame:
+    """Listings live on ``day`` with their state and their events of each of ``types`` in the
+    ``days`` days that end then; listings without events count 0."""
+    recent = F.col("date").between(F.lit(day - dt.timedelta(days=days - 1)), F.lit(day))
+    counts = events.where(recent & F.col("ad_id").isNotNull()).groupBy("ad_id").agg(
+        *[F.count_if(F.col("demand_type") == t).alias(t) for t in types]
+    )
+    live = ad_daily_history(changes, day, day).select("id", "customerid_hash", "lifecycleStatus")
+    return live.join(counts, live["id"].cast("string") == counts["ad_id"], "left").select(
+        "id", "customerid_hash", "lifecycleStatus", *[F.coalesce(t, F.lit(0)).cast("long").alias(t) for t in types]
+    )

@@ -83,3 +83,51 @@ def score_unlabelled(model: PipelineModel, features: DataFrame, threshold: float
         vector_to_array("probability")[1].alias("bot_score"),
         (vector_to_array("probability")[1] >= threshold).alias("is_bot_predicted"),
     )
+
+
+def request_features(events: DataFrame, requests: DataFrame) -> DataFrame:
+    """Events with what is known of their web request as features; events without one keep zeros and
+    a client of their own."""
+    joined = events.select("event_id", "date", "is_akamaibot").join(requests, "event_id", "left")
+    rate = F.coalesce("requests_last_minute", F.lit(0)).cast("double")
+    age = F.greatest(F.coalesce("session_age_s", F.lit(0)), F.lit(0)).cast("double")
+    return joined.select(
+        "event_id", "date", "is_akamaibot", F.col("is_akamaibot").cast("double").alias("label"),
+        F.coalesce("client", F.lit("(none)")).alias("client"), rate.alias("rate"), F.log1p(F.greatest(rate, F.lit(0.0))).alias("log_rate"),
+        F.log1p(age).alias("log_age"), F.col("session_age_s").isNull().cast("double").alias("no_age"),
+        F.coalesce(F.col("has_referrer").cast("double"), F.lit(0.5)).alias("referrer"),
+    )
+
+
+def score_requests(learned: DataFrame, scored: DataFrame) -> DataFrame:
+    """Bot probability (event_id, is_akamaibot, score) of ``scored`` from a model fitted on
+    ``learned``; the same for every event when ``learned`` does not hold both flags."""
+    if learned.agg(F.count_distinct("label")).first()[0] < 2:
+        return scored.select("event_id", "is_akamaibot", F.lit(0.5).alias("score"))
+    stages = [
+        StringIndexer(inputCol="client", outputCol="client_idx", handleInvalid="keep"),
+        OneHotEncoder(inputCols=["client_idx"], outputCols=["client_vec"], handleInvalid="keep"),
+        VectorAssembler(inputCols=["client_vec", "rate", "log_rate", "log_age", "no_age", "referrer"], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+    ]
+    model = Pipeline(stages=stages).fit(learned)
+    return model.transform(scored).select("event_id", "is_akamaibot", vector_to_array("probability")[1].alias("score"))
+
+
+def holdout_report(scored: DataFrame, threshold: float = 0.5) -> dict[str, float | None]:
+    """Precision and recall at ``threshold`` and area under the ROC curve of scored events; None
+    where there is nothing to divide by."""
+    flagged = F.col("score") >= threshold
+    n = scored.agg(
+        F.count_if(flagged & F.col("is_akamaibot")).alias("hits"), F.count_if(flagged).alias("flagged"),
+        F.count_if("is_akamaibot").alias("bots"), F.count("*").alias("events"),
+    ).first()
+    area = None
+    if 0 < n["bots"] < n["events"]:
+        labelled = scored.select("score", F.col("is_akamaibot").cast("double").alias("label"))
+        area = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC").evaluate(labelled)
+    return {
+        "precision": n["hits"] / n["flagged"] if n["flagged"] else None,
+        "recall": n["hits"] / n["bots"] if n["bots"] else None,
+        "area_under_roc": area,
+    }

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meshlake.functions.time import utc_day, utc_timestamp
@@ -54,11 +54,11 @@ def dedupe_events(events: DataFrame) -> DataFrame:
 
 def classify_demand(events: DataFrame, types: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(mapped, quarantined): events whose namespace is in the lookup get its ``demand_type`` and
-    their UTC ``date``; the others are returned apart, unchanged."""
+    their UTC ``date``; the others are returned apart, unchanged. Needs namespace and event_ts."""
     lookup, _ = small_side(types.select("namespace", "demand_type"))
     mapped = events.join(lookup, "namespace", "inner").withColumn("date", utc_day("event_ts"))
     quarantined = events.join(lookup.select("namespace"), "namespace", "left_anti")
-    return mapped.select(*EVENT_COLUMNS), quarantined
+    return mapped.select(*[c for c in EVENT_COLUMNS if c in mapped.columns]), quarantined
 
 
 def ingest_events(events: DataFrame, types: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -223,3 +223,21 @@ def seller_daily_reach_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame
         .groupBy("sellerid", "date")
         .agg(F.approx_count_distinct("ad_id", rsd).cast("long").alias("ads"), F.count("*").alias("views"))
     )
+
+
+def landing_lag(landed: DataFrame, promised_s: int = 900) -> DataFrame:
+    """Per topic and quarter of an hour of arrival: landed events, the longest delay of one, and how
+    far the newest event landed so far trails the newest arrival (whole seconds, rounded down)."""
+    quarter = F.timestamp_seconds(F.floor(F.unix_micros("received_at") / F.lit(900_000_000)) * 900)
+    batches = landed.groupBy("topic", quarter.alias("batch_start")).agg(
+        F.count("*").alias("events"),
+        F.max(F.unix_micros("received_at") - F.unix_micros("event_ts")).alias("lag"),
+        F.max(F.unix_micros("received_at")).alias("arrived"),
+        F.max(F.unix_micros("event_ts")).alias("happened"),
+    )
+    newest = F.max("happened").over(Window.partitionBy("topic").orderBy("batch_start"))
+    seconds = lambda micros: F.floor(micros / F.lit(1_000_000)).cast("long")
+    return batches.withColumn("behind_s", seconds(F.col("arrived") - newest)).select(
+        "topic", "batch_start", "events", seconds(F.col("lag")).alias("max_lag_s"), "behind_s",
+        (F.col("behind_s") <= promised_s).alias("in_promise"),
+    )

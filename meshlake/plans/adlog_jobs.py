@@ -196,3 +196,21 @@ def latest_ads_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     cal = daily_calendar(spark.range(1).select(F.lit("latest").alias("table")), start, end, counts, ["table"])
     checked = weekday_band(freshness(cal).withColumnRenamed("passed", "fresh"), ["table"])
     return checked.select("date", "n", "fresh", "baseline_days", "mean", "sd", "low", "high", "passed")
+
+
+def demand_with_listing_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ad demand event with the state its listing was in that day."""
+    from meshlake.plans.demand_jobs import mapped_events
+
+    events = mapped_events(spark, base_dir, ("sellerid", "ad_id")).where(F.col("demand_type").isin(*dm.AD_TYPES) & F.col("ad_id").isNotNull())
+    return al.with_listing_state(events, changes(spark, base_dir)).select(
+        "event_id", "date", "ad_id", "sellerid", "demand_type", "version", "lifecycleStatus", "is_deleted", "state_date"
+    )
+
+
+def live_ad_interest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live listings with the demand they drew over the last 30 days."""
+    from meshlake.plans.demand_jobs import mapped_events
+
+    types = ("ad_view", "parking", "printout", "precall", "postcall", "email_contact")
+    return al.live_ad_interest(changes(spark, base_dir), mapped_events(spark, base_dir, ("ad_id",)), types, LOG_SPAN[1])

@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 
 from meshlake.operators import catalog as cat
 from meshlake.operators import contracts as con
-from meshlake.plans.storage import scratch_path
+from meshlake.plans.storage import cut_lineage, scratch_path
 from meshlake.plans.tables import append_table, overwrite_table
+from meshlake.sources.catalog_tree import read_catalog_tree
 from meshlake.sources.tables import read_table
 
 RUN_TS = dt.datetime(2025, 1, 1, 7, 0, 0, tzinfo=dt.timezone.utc)
@@ -187,3 +188,41 @@ def lineage_closure(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_consumers(spark: SparkSession, base_dir: str) -> DataFrame:
     return con.topic_consumers(con.contract_lineage(contract_docs(spark, base_dir)))
+
+
+def load_catalog_folder(spark: SparkSession, folder: str, quarantine_path: str, run_ts: dt.datetime = RUN_TS,
+                        root: str = cat.DEFAULT_ROOT) -> DataFrame:
+    """The catalog of a folder tree of documents: a snapshot row per contract file, with its
+    file_path. Directories with a failing document are written to ``quarantine_path`` instead."""
+    files = cut_lineage(read_catalog_tree(spark, folder, root))
+    overwrite_table(cat.quarantined_directories(files, root), quarantine_path)
+    snapshot = cat.catalog_snapshot(files, run_ts, root, keep_file_path=True)
+    return snapshot.select("file_path", *[f.name for f in SNAPSHOT_SCHEMA.fields])
+
+
+def catalog_orphan_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return con.orphan_inputs(contract_docs(spark, base_dir), read_table(spark, base_dir, "source_topics"))
+
+
+def contract_breaking_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return con.breaking_changes(con.compared_revisions(read_table(spark, base_dir, "catalog_revisions")))
+
+
+def contract_change_notice(spark: SparkSession, base_dir: str) -> DataFrame:
+    compared = cut_lineage(con.compared_revisions(read_table(spark, base_dir, "catalog_revisions")))
+    return con.change_notice(compared, read_table(spark, base_dir, "query_log"))
+
+
+def contract_model_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return con.model_drift(cut_lineage(contract_docs(spark, base_dir)), read_table(spark, base_dir, "table_columns"))
+
+
+def contract_refresh_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return con.refresh_check(contract_docs(spark, base_dir), read_table(spark, base_dir, "table_partitions"), RUN_TS)
+
+
+def contract_retention_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Partitions past their declared retention; entries that can't be applied go to a report table."""
+    docs = cut_lineage(contract_docs(spark, base_dir))
+    overwrite_table(con.unusable_retention(docs), scratch_path(spark, "unusable_retention"))
+    return con.expired_partitions(docs, read_table(spark, base_dir, "table_partitions"), RUN_TS.date())

@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,8 +72,13 @@ def _types(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "demand_types")
 
 
-def mapped_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    mapped, _ = dm.ingest_events(_events(spark, base_dir), _types(spark, base_dir))
+def mapped_events(spark: SparkSession, base_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """De-duplicated, classified events. With ``columns``, only these event columns are read besides
+    those that de-duplication and classification need, so the shuffle by event id stays narrow."""
+    events = _events(spark, base_dir)
+    if columns is not None:
+        events = events.select("event_id", "namespace", "event_ts", "received_at", *columns)
+    mapped, _ = dm.ingest_events(events, _types(spark, base_dir))
     return mapped
 
 
@@ -138,27 +144,29 @@ def dealer_counts_rerun(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def demand_daily_anomaly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dm.demand_daily_anomaly(mapped_events(spark, base_dir), _types(spark, base_dir), END)
+    return dm.demand_daily_anomaly(mapped_events(spark, base_dir, ()), _types(spark, base_dir), END)
 
 
 def demand_freshness_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dm.demand_freshness(mapped_events(spark, base_dir), _types(spark, base_dir), END)
+    return dm.demand_freshness(mapped_events(spark, base_dir, ()), _types(spark, base_dir), END)
 
 
 def late_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dm.late_event_report(dm.dedupe_events(_events(spark, base_dir)))
+    return dm.late_event_report(
+        dm.dedupe_events(_events(spark, base_dir).select("event_id", "topic", "event_ts", "received_at"))
+    )
 
 
 def bot_share_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dm.bot_share_daily(mapped_events(spark, base_dir))
+    return dm.bot_share_daily(mapped_events(spark, base_dir, ("publisher", "is_akamaibot")))
 
 
 def seller_demand_rank(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dm.seller_demand_rank(mapped_events(spark, base_dir))
+    return dm.seller_demand_rank(mapped_events(spark, base_dir, ("sellerid",)))
 
 
 def seller_daily_reach_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dm.seller_daily_reach_approx(mapped_events(spark, base_dir))
+    return dm.seller_daily_reach_approx(mapped_events(spark, base_dir, ("sellerid", "ad_id")))
 
 
 def bot_flag_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,3 +177,20 @@ def bot_flag_model(spark: SparkSession, base_dir: str) -> DataFrame:
     features = cut_lineage(bot_model.bot_features(mapped_events(spark, base_dir)))
     model = bot_model.train_bot_model(features)
     return bot_model.score_unlabelled(model, features)
+
+
+def bot_model_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the last month's events of known bot flag with a model of the earlier months. Its
+    precision, recall and area under the ROC curve are written as a report table and logged."""
+    from meshlake.operators import bot_model
+    from meshlake.plans.storage import cut_lineage
+
+    known = mapped_events(spark, base_dir, ("is_akamaibot",)).where("is_akamaibot is not null")
+    features = cut_lineage(bot_model.request_features(known, read_table(spark, base_dir, "event_requests")))
+    last_month = F.col("date").between(F.lit(RERUN_START), F.lit(RERUN_END))
+    scored = cut_lineage(bot_model.score_requests(features.where(F.col("date") < F.lit(RERUN_START)), features.where(last_month)))
+    report = bot_model.holdout_report(scored)
+    path = scratch_path(spark, "bot_model_report")
+    spark.createDataFrame([tuple(report.values())], ", ".join(f"{k} double" for k in report)).write.parquet(path)
+    logging.getLogger(__name__).info("bot model on the held-out month: %s (%s)", report, path)
+    return scored

@@ -7,11 +7,12 @@ here the event table's files are the stream and the jobs stop once everything is
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meshlake.operators import demand as dm
+from meshlake.plans.demand_jobs import RUN_TS
 from meshlake.plans.storage import scratch_path
-from meshlake.sources.tables import read_table, table_path
+from meshlake.plans.tables import read_back
+from meshlake.sources.tables import LANDED_EVENTS, read_table, table_path
 from meshlake.streaming import demand_stream as ds
 
 
@@ -19,23 +20,36 @@ def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return ds.read_event_stream(spark, ds.file_pattern(table_path(base_dir, "demand_events")))
 
 
-def demand_events_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    out, quarantine = scratch_path(spark, "demand_events"), scratch_path(spark, "demand_quarantine")
+def _land(spark: SparkSession, base_dir: str) -> str:
+    """Land the event stream; returns the folder of the landed table."""
+    out = scratch_path(spark, "demand_events")
     ds.run_to_end(lambda: ds.start_event_landing(
-        _stream(spark, base_dir), read_table(spark, base_dir, "demand_types"), out, quarantine,
+        _stream(spark, base_dir), read_table(spark, base_dir, "demand_types"), out, scratch_path(spark, "demand_quarantine"),
         scratch_path(spark, "demand_events_checkpoint"), available_now=True,
     ))
-    return spark.read.parquet(out).select(*dm.EVENT_COLUMNS)
+    return out
+
+
+def demand_events_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_back(spark, _land(spark, base_dir), LANDED_EVENTS).select(*dm.EVENT_COLUMNS)
+
+
+def stream_landing_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far landed events trail their arrival, per topic and 15-minute batch."""
+    return dm.landing_lag(demand_events_ingest(spark, base_dir))
 
 
 def _counts(spark: SparkSession, base_dir: str, dealer: bool) -> DataFrame:
-    out = scratch_path(spark, "dealer_visits_stream" if dealer else "ad_counts_stream")
-    ds.run_to_end(lambda: ds.start_daily_counts(
-        _stream(spark, base_dir), read_table(spark, base_dir, "demand_types"), out,
-        scratch_path(spark, "counts_checkpoint"), dealer=dealer, available_now=True,
-    ))
-    keys = dm.DEALER_KEYS if dealer else dm.AD_KEYS
-    return spark.read.parquet(out).select(*keys, F.col("event_count").cast("long"), "last_updated")
+    """Counts kept from the stream of landed events, so that each event counts by its first delivery."""
+    landed, out = _land(spark, base_dir), scratch_path(spark, "dealer_visits_stream" if dealer else "ad_counts_stream")
+    stored = read_back(spark, landed, LANDED_EVENTS)
+    if not stored.isEmpty():
+        ds.run_to_end(lambda: ds.start_daily_counts(
+            ds.read_event_stream(spark, landed, LANDED_EVENTS), None, out, scratch_path(spark, "counts_checkpoint"),
+            dealer=dealer, available_now=True,
+        ))
+    keys, daily = (dm.DEALER_KEYS, dm.dealer_visits_per_day) if dealer else (dm.AD_KEYS, dm.ad_counts_per_day)
+    return read_back(spark, out, daily(stored, RUN_TS).schema).select(*keys, "event_count", "last_updated")
 
 
 def ad_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:

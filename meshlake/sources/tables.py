@@ -49,6 +49,28 @@ AD_LOG = _schema(
     ("event_ts", TS), ("vin", S),
 )
 
+CATALOG_REVISIONS = _schema(
+    ("revision_id", S), ("file_path", S), ("dir_name", S), ("file_name", S), ("body", S), ("modified_at", TS)
+)
+
+SOURCE_TOPICS = _schema(("service", S), ("topic", S), ("declared_on", D))
+
+TABLE_COLUMNS = _schema(
+    ("table_catalog", S), ("table_schema", S), ("table_name", S), ("column_name", S), ("ordinal_position", L),
+    ("data_type", S), ("is_nullable", B),
+)
+
+TABLE_PARTITIONS = _schema(
+    ("table_catalog", S), ("table_schema", S), ("table_name", S), ("partition_date", D), ("total_rows", L), ("last_modified", TS)
+)
+
+EVENT_REQUESTS = _schema(
+    ("event_id", S), ("client", S), ("requests_last_minute", I), ("session_age_s", I), ("has_referrer", B)
+)
+
+# Demand events as they are landed: classified, with their day.
+LANDED_EVENTS = T.StructType([*DEMAND_EVENTS.fields, T.StructField("demand_type", S), T.StructField("date", D)])
+
 SCHEMAS: dict[str, T.StructType] = {
     "catalog_files": CATALOG_FILES,
     "query_log": QUERY_LOG,
@@ -58,6 +80,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "opening_totals": OPENING_TOTALS,
     "ad_changes": AD_LOG,
     "ad_deletions": AD_LOG,
+    "catalog_revisions": CATALOG_REVISIONS,
+    "source_topics": SOURCE_TOPICS,
+    "table_columns": TABLE_COLUMNS,
+    "table_partitions": TABLE_PARTITIONS,
+    "event_requests": EVENT_REQUESTS,
 }
 
 

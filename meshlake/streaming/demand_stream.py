@@ -169,12 +169,16 @@ def upsert_counts(
         emitted.unpersist()
 
 
-def daily_counts_stream(events: DataFrame, types: DataFrame, dealer: bool = False,
+def daily_counts_stream(events: DataFrame, types: DataFrame | None, dealer: bool = False,
                         watermark: str = WATERMARK) -> DataFrame:
-    """The streaming aggregation behind the ad-count (or dealer-visit) table, in update mode."""
-    lookup, _ = small_side(types.select("namespace", "demand_type"))
-    deduped = events.withWatermark("event_ts", watermark).dropDuplicatesWithinWatermark(["event_id"])
-    mapped = deduped.join(lookup, "namespace", "inner")
+    """The streaming aggregation behind the ad-count (or dealer-visit) table, in update mode.
+
+    Without ``types`` the events are landed ones: classified, and each there once.
+    """
+    mapped = events.withWatermark("event_ts", watermark)
+    if types is not None:
+        lookup, _ = small_side(types.select("namespace", "demand_type"))
+        mapped = mapped.dropDuplicatesWithinWatermark(["event_id"]).join(lookup, "namespace", "inner")
     if dealer:
         mapped = mapped.where(F.col("demand_type").isin(*dm.DEALER_TYPES)).select(
             "event_ts", "sellerid", F.col("ci_name").alias("ci__name"), "publisher", "namespace", "demand_type"
@@ -192,10 +196,11 @@ def daily_counts_stream(events: DataFrame, types: DataFrame, dealer: bool = Fals
 
 
 def start_daily_counts(
-    events: DataFrame, types: DataFrame, table_path: str, checkpoint: str, dealer: bool = False,
+    events: DataFrame, types: DataFrame | None, table_path: str, checkpoint: str, dealer: bool = False,
     trigger: str | None = None, available_now: bool = False, watermark: str = WATERMARK,
 ) -> StreamingQuery:
-    """Keep the daily ad counts (or dealer visits) at ``table_path`` current from the stream."""
+    """Keep the daily ad counts (or dealer visits) at ``table_path`` current from the stream of raw
+    events, or of landed ones when ``types`` is None. Landed events count by their first delivery."""
     spark = events.sparkSession
     keys = dm.DEALER_KEYS if dealer else dm.AD_KEYS
     cluster = ("sellerid",) if dealer else ("ad__sellerid", "ad__id")
