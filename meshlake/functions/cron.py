@@ -72,4 +72,4 @@ def last_cron_second(expression: Column, as_of: dt.datetime) -> Column:
         time = last_cron_time(text, as_of)
         return None if time is None else int(time.timestamp())
 
-    return F.udf(seconds, "long")(expression)
+    return F.udf(seconds, "long", useArrow=False)(expression)
