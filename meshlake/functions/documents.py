@@ -129,22 +129,6 @@ def json_list_at(v: Column, key: str) -> Column:
     )
 
 
-def variant_list_at(v: Column, key: str) -> Column:
-    """A list-valued key as ``array<variant>``; one value is one element, null or absent is empty."""
-    node = F.variant_get(v, _path(key), "variant")
-    items = F.try_variant_get(v, _path(key), "array<variant>")
-    return (
-        F.when(node.isNull() | F.is_variant_null(node), F.array().cast("array<variant>"))
-        .when(items.isNotNull(), items)
-        .otherwise(F.array(node))
-    )
-
-
-def variant_text(v: Column, key: str) -> Column:
-    """Text of a scalar inside a variant element (``$.key``), NULL when absent or null."""
-    return F.try_variant_get(v, _path(key), "string")
-
-
 def json_items_at(doc: Column | str, key: str) -> Column:
     """A list-valued key as ``array<string>`` of element JSON texts, taken from the text itself so
     scalars keep the spelling they were decoded with. One value is one element; null or absent
