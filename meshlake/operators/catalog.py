@@ -29,7 +29,7 @@ from meshlake.functions.documents import (
     json_list_at,
     text_at,
 )
-from meshlake.functions.time import run_day, utc_timestamp
+from meshlake.functions.time import run_day, utc_day, utc_timestamp
 
 DEFAULT_ROOT = "products/"
 PRODUCT, CONTRACT, OTHER = "product", "contract", "other"
@@ -48,9 +48,8 @@ SNAPSHOT_COLUMNS = (
 )
 
 
-def classify_files(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
-    """Add ``kind`` (product / contract / other), ``is_yaml`` and the directory-level flags
-    ``has_product``, ``has_contract`` and ``eligible``. Names and suffixes compare case-sensitively."""
+def file_kinds(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Add ``kind`` (product / contract / other) and ``is_yaml``. Names compare case-sensitively."""
     d = F.col("dir_name")
     product_path = F.concat(F.lit(root), d, F.lit("/"), d, F.lit(".yaml"))
     contract_prefix = F.concat(F.lit(root), d, F.lit("/contracts/"))
@@ -61,12 +60,20 @@ def classify_files(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
               F.lit(CONTRACT))
         .otherwise(F.lit(OTHER))
     )
-    by_dir = Window.partitionBy("dir_name")
     return (
         files.withColumn("_prefix", contract_prefix)
         .withColumn("kind", kind)
         .drop("_prefix")
         .withColumn("is_yaml", F.col("file_path").endswith(".yaml"))
+    )
+
+
+def with_eligibility(files: DataFrame, by: tuple[str, ...] = ("dir_name",)) -> DataFrame:
+    """Add ``has_product``, ``has_contract`` and ``eligible`` to classified files, judged among the
+    files that share ``by``."""
+    by_dir = Window.partitionBy(*by)
+    return (
+        files
         .withColumn("has_product", F.max(F.col("kind") == PRODUCT).over(by_dir))
         .withColumn("has_contract", F.max((F.col("kind") == CONTRACT) & F.col("is_yaml")).over(by_dir))
         .withColumn(
@@ -77,6 +84,11 @@ def classify_files(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     )
 
 
+def classify_files(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Classified files with the eligibility of their directory."""
+    return with_eligibility(file_kinds(files, root))
+
+
 def skipped_files(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """Files the load never reads, with the reason: ``no_product_file`` for every file of a directory
     without its product file, ``no_contracts`` for the product file of a directory without a ``.yaml``
@@ -103,17 +115,20 @@ def decoded_catalog(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     dir_failed (some eligible file of the directory failed).
     """
     c = classify_files(files.select("file_path", "dir_name", "body"), root).where("eligible")
-    decoded = decode_documents(c.select("file_path", "dir_name", "kind", "body"))
+    checked = validated(decode_documents(c.select("file_path", "dir_name", "kind", "body")))
+    return checked.withColumn("dir_failed", F.max("failed").over(Window.partitionBy("dir_name")))
+
+
+def validated(decoded: DataFrame) -> DataFrame:
+    """Add ``missing_keys`` and ``failed`` to decoded documents."""
     v = as_variant("doc")
     missing = (
         F.when(F.col("parse_error"), F.array().cast("array<string>"))
         .when(F.col("kind") == PRODUCT, _missing(v, PRODUCT_REQUIRED, PRODUCT_NOT_NULL))
         .otherwise(_missing(v, CONTRACT_REQUIRED, CONTRACT_NOT_NULL))
     )
-    return (
-        decoded.withColumn("missing_keys", missing)
-        .withColumn("failed", F.col("parse_error") | (F.size("missing_keys") > 0))
-        .withColumn("dir_failed", F.max("failed").over(Window.partitionBy("dir_name")))
+    return decoded.withColumn("missing_keys", missing).withColumn(
+        "failed", F.col("parse_error") | (F.size("missing_keys") > 0)
     )
 
 
@@ -122,15 +137,15 @@ def validation_failures(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame
     return decoded_catalog(files, root).where("failed").select("file_path", "parse_error", "missing_keys")
 
 
-def project_products(docs: DataFrame) -> DataFrame:
-    """Product documents to the seven product columns; an absent asset-owner key gives ``""``."""
+def project_products(docs: DataFrame, by: tuple[str, ...] = ("dir_name",)) -> DataFrame:
+    """Product documents to ``by`` and the seven product columns; an absent asset-owner key gives ``""``."""
     v = as_variant("doc")
 
     def optional(key: str) -> Column:
         return F.when(has_key(v, key), text_at("doc", key)).otherwise(F.lit(""))
 
     return docs.where(F.col("kind") == PRODUCT).select(
-        "dir_name",
+        *by,
         text_at("doc", "id").alias("dp_id"),
         text_at("doc", "name").alias("dp_name"),
         text_at("doc", "dataProductOwner.dataDomain").alias("dp_owner_dataDomain"),
@@ -141,15 +156,15 @@ def project_products(docs: DataFrame) -> DataFrame:
     )
 
 
-def project_contracts(docs: DataFrame) -> DataFrame:
-    """Contract documents to id, name, version and the ports and checks as JSON text.
+def project_contracts(docs: DataFrame, by: tuple[str, ...] = ("dir_name",)) -> DataFrame:
+    """Contract documents to ``by``, id, name, version and the ports and checks as JSON text.
 
     ``inputs`` and ``quality``: one element per list item, a single mapping is one item, absent is
     ``[]`` and null is ``["null"]``. ``output.storage`` absent gives ``"{}"``.
     """
     v = as_variant("doc")
     return docs.where(F.col("kind") == CONTRACT).select(
-        "dir_name",
+        *by,
         "file_path",
         text_at("doc", "metadata.contractId").alias("dpc_id"),
         text_at("doc", "metadata.contractName").alias("dpc_name"),
@@ -160,10 +175,12 @@ def project_contracts(docs: DataFrame) -> DataFrame:
     )
 
 
-def build_catalog(products: DataFrame, contracts: DataFrame, keep_file_path: bool = False) -> DataFrame:
-    """Each contract with its directory's product columns (contracts attach by directory)."""
-    extra = ("file_path",) if keep_file_path else ()
-    return contracts.join(products, "dir_name", "inner").select(*SNAPSHOT_COLUMNS, *extra)
+def build_catalog(products: DataFrame, contracts: DataFrame, keep_file_path: bool = False,
+                  by: tuple[str, ...] = ("dir_name",)) -> DataFrame:
+    """Each contract with its directory's product columns (contracts attach by directory). Further
+    columns of ``by``, such as the run, are kept."""
+    extra = [*by[1:], *(["file_path"] if keep_file_path else [])]
+    return contracts.join(products, list(by), "inner").select(*SNAPSHOT_COLUMNS, *extra)
 
 
 def stamp(catalog: DataFrame, run_ts: dt.datetime | str, ts_column: str = "last_updated") -> DataFrame:
@@ -230,6 +247,27 @@ def maturity_summary(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def catalog_history(files: DataFrame, runs: list[dt.datetime], root: str = DEFAULT_ROOT) -> DataFrame:
+    """The history rows of several loads, each over the files modified by its time.
+
+    Every document is decoded once and then belongs to each run it was there for. Eligibility and
+    failures are judged per directory and run.
+    """
+    of_run = ("dir_name", "ingested_timestamp")
+    times = F.array(*[utc_timestamp(run) for run in runs])
+    kinds = file_kinds(files.select("file_path", "dir_name", "body", "modified_at"), root)
+    readable = kinds.where((F.col("kind") == PRODUCT) | ((F.col("kind") == CONTRACT) & F.col("is_yaml")))
+    docs = validated(decode_documents(readable)).withColumn(
+        "ingested_timestamp", F.explode(F.filter(times, lambda run: F.col("modified_at") <= run))
+    )
+    docs = with_eligibility(docs, of_run).where("eligible").withColumn(
+        "dir_failed", F.max("failed").over(Window.partitionBy(*of_run))
+    ).where("not dir_failed")
+    return build_catalog(project_products(docs, of_run), project_contracts(docs, of_run), by=of_run).withColumn(
+        "date", utc_day("ingested_timestamp")
+    )
+
+
 def history_changes(history: DataFrame) -> DataFrame:
     """Contracts added, removed or changed between consecutive runs of the history table.
 
