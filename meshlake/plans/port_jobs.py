@@ -1,8 +1,7 @@
-"""Publishing the demand product's tables at their contract ports, opening ports, running checks.
+"""Publishing the demand product's results at their contract ports, opening ports, running checks.
 
-The demand product's contracts share one warehouse table of de-duplicated events and publish four
-views over it (daily ad counts, daily dealer visits, ad totals, dealer totals). ``publish_demand``
-writes those five results and registers them under the addresses the catalog declares.
+The demand product's contracts share one warehouse table of de-duplicated events and publish views over
+it. Each job publishes only the result it reads, at every address the catalog declares for it.
 """
 
 from __future__ import annotations
@@ -18,73 +17,68 @@ from meshlake.operators.checks import check_summary
 from meshlake.plans import catalog_jobs, ports
 from meshlake.plans.demand_jobs import RUN_TS, mapped_events
 from meshlake.plans.storage import scratch_path
+from meshlake.plans.tables import overwrite_table
 
-# Which demand result each view name of the demand contracts publishes.
 DEMAND_VIEWS = ("counts_daily", "visits_daily", "totals", "seller_totals")
+AD_COUNTS_VIEW = "counts_daily"
 CHECK_RANGE = (dt.date(2024, 3, 20), dt.date(2024, 12, 31))
 
 
-def _demand_port(snapshot: DataFrame) -> tuple[str, str] | None:
-    """(dataset, table) shared by the catalog's demand-count views, if the catalog declares them."""
-    rows = (
-        con.contract_ports(snapshot)
-        .where((F.col("system") == "bigquery") & F.col("view_name").isin(*DEMAND_VIEWS))
-        .select("dataset", "table_name").distinct().collect()
-    )
-    if len(rows) > 1:
-        raise ValueError(f"the demand views are declared on several tables: {sorted(map(tuple, rows))}")
-    return (rows[0]["dataset"], rows[0]["table_name"]) if rows else None
+def _publish_at(spark: SparkSession, df: DataFrame, addresses: DataFrame, cluster_by: tuple[str, ...]) -> None:
+    """Write ``df`` once, by day, and register it at every complete (project, dataset, name) address."""
+    # One entry per address that contracts declare for this result.
+    complete = [a for a in addresses.distinct().collect() if all(a)]
+    if complete:
+        path = scratch_path(spark, "port")
+        overwrite_table(df, path, "date", cluster_by)
+        for address in complete:
+            ports.register_port(spark, *address, path, "date")
 
 
-def publish_demand(spark: SparkSession, base_dir: str, snapshot: DataFrame) -> None:
-    """Write the landed events and the four demand results and register them at their ports.
+def _demand_ports(snapshot: DataFrame, *views: str) -> DataFrame:
+    return con.contract_ports(snapshot).where((F.col("system") == "bigquery") & F.col("view_name").isin(*views))
 
-    Each result is computed from the table published before it (counts and visits from the events
-    table, totals from the counts and visits tables), so events are de-duplicated once and every
-    write scans a stored table instead of recomputing its inputs.
-    """
-    port = _demand_port(snapshot)
-    if port is None:
-        return
-    dataset, table = port
 
-    def put(df: DataFrame, name: str, part: str | None) -> DataFrame:
-        return spark.table(ports.publish(spark, df, dataset, name, scratch_path(spark, f"port_{name}"), part))
+def publish_events(spark: SparkSession, base_dir: str, snapshot: DataFrame) -> None:
+    """Publish the landed events as the table behind the demand views."""
+    addresses = _demand_ports(snapshot, *DEMAND_VIEWS).select(*ports.ADDRESS)
+    _publish_at(spark, mapped_events(spark, base_dir), addresses, ("sellerid", "ad_id"))
 
-    events = put(mapped_events(spark, base_dir), table, "date")
-    counts = put(dm.ad_counts_per_day(events, RUN_TS), "counts_daily", "date")
-    visits = put(dm.dealer_visits_per_day(events, RUN_TS), "visits_daily", "date")
-    put(dm.ad_total_demand(counts), "totals", None)
-    put(dm.dealer_total_demand(visits), "seller_totals", None)
 
+def publish_ad_counts(spark: SparkSession, base_dir: str, snapshot: DataFrame) -> None:
+    """Publish the daily ad counts as the view of their contract."""
+    addresses = _demand_ports(snapshot, AD_COUNTS_VIEW).select("project_id", "dataset", "view_name")
+    counts = dm.ad_counts_per_day(mapped_events(spark, base_dir), RUN_TS)
+    _publish_at(spark, counts, addresses, ("ad__sellerid", "ad__id"))
 
-def _contract_of_view(snapshot: DataFrame, view: str) -> str | None:
-    """The contract that publishes the view; of several, the one with the smallest id."""
-    return con.contract_ports(snapshot).where(F.col("view_name") == view).agg(F.min("dpc_id")).first()[0]
 
+def open_contract_port(spark: SparkSession, base_dir: str, dpc_id: str | None = None) -> DataFrame:
+    """Publish the daily ad counts, then open a contract's port by its id.
 
-def open_contract_port(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the demand tables, then open the daily ad-count contract's port by its id."""
+    Without an id this is the contract of the daily ad counts; of several, the smallest id.
+    """
     snapshot = catalog_jobs.valid_snapshot(spark, base_dir)
-    publish_demand(spark, base_dir, snapshot)
-    dpc_id = _contract_of_view(snapshot, "counts_daily")
+    publish_ad_counts(spark, base_dir, snapshot)
+    dpc_id = dpc_id or _demand_ports(snapshot, AD_COUNTS_VIEW).agg(F.min("dpc_id")).first()[0]
     if dpc_id is None:
         return spark.createDataFrame([], "dpc_id string")
     return ports.open_port(spark, snapshot, dpc_id)
 
 
-def contract_quality_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the demand tables and run every contract's declared checks on the published tables."""
+def contract_quality_run(spark: SparkSession, base_dir: str,
+                         days: tuple[dt.date, dt.date] = CHECK_RANGE) -> DataFrame:
+    """Publish the demand events and run every contract's declared checks on the published tables for
+    each day from the first to the last of ``days``."""
     snapshot = catalog_jobs.valid_snapshot(spark, base_dir)
-    publish_demand(spark, base_dir, snapshot)
+    publish_events(spark, base_dir, snapshot)
     checks = con.contract_checks(catalog_jobs.contract_docs(spark, base_dir))
-    return ports.quality_run(spark, snapshot, checks, *CHECK_RANGE)
+    return ports.quality_run(spark, snapshot, checks, *days)
 
 
-def contract_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One verdict per contract and declared check over the check range, with its failing days."""
-    runs = contract_quality_run(spark, base_dir)
-    return check_summary(runs, ["dpc_id", "check_name", "suite", "dataset", "table_name"]).select(
-        "dpc_id", "check_name", "suite", "dataset", "table_name", "days", "days_failed", "days_undecided",
-        "passed", "failing_days",
+def contract_quality_summary(spark: SparkSession, base_dir: str,
+                             days: tuple[dt.date, dt.date] = CHECK_RANGE) -> DataFrame:
+    """One verdict per contract and declared check over ``days``, with its failing days."""
+    keys = ["dpc_id", "check_name", "suite", *ports.ADDRESS]
+    return check_summary(contract_quality_run(spark, base_dir, days), keys).select(
+        *keys, "days", "days_failed", "days_undecided", "passed", "failing_days",
     )

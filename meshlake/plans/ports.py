@@ -1,9 +1,8 @@
 """Output ports as catalog tables: publish a job's result at a contract's address, open a
 contract's port by id, and run the quality checks contracts declare against their tables.
 
-A warehouse port ``{projectId, dataset, table, view?}`` maps to the Spark catalog table
-``dataset.table`` (a database per dataset); a view port maps to ``dataset.view``. The project is the
-catalog in a multi-catalog deployment and is not part of the name in the session catalog.
+A warehouse port ``{projectId, dataset, table, view?}`` maps to a Spark catalog table in the database
+of its project and dataset (``port_table``); a view port maps to the view's name there.
 """
 
 from __future__ import annotations
@@ -18,26 +17,40 @@ from meshlake.operators.checks import daily_calendar, freshness, weekday_band
 from meshlake.plans.tables import overwrite_table, require_external
 
 FRESHNESS, AVERAGE_COUNT = "freshness", "average-count"
+ADDRESS = ["project_id", "dataset", "table_name"]
 
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def port_table(dataset: str, name: str) -> str:
-    return f"{_quote(dataset)}.{_quote(name)}"
+def port_database(project: str, dataset: str) -> str:
+    """The database of a project's dataset. Database names take no hyphens and project ids no
+    underscores, so writing one for the other keeps projects apart."""
+    return _quote(f"{project.replace('-', '_')}__{dataset}")
 
 
-def publish(spark: SparkSession, df: DataFrame, dataset: str, name: str, path: str,
-            partition_by: str | None = None) -> str:
-    """Write ``df`` to ``path`` and register it as catalog table ``dataset.name``.
+def port_table(project: str, dataset: str, name: str) -> str:
+    """The quoted catalog name of a warehouse table or view."""
+    return f"{port_database(project, dataset)}.{_quote(name)}"
+
+
+def publish(spark: SparkSession, df: DataFrame, project: str, dataset: str, name: str, path: str,
+            partition_by: str | None = None, cluster_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` to ``path`` and register it at a warehouse address; returns the table's name."""
+    overwrite_table(df, path, partition_by, cluster_by)
+    return register_port(spark, project, dataset, name, path, partition_by)
+
+
+def register_port(spark: SparkSession, project: str, dataset: str, name: str, path: str,
+                  partition_by: str | None = None) -> str:
+    """Register the folder at ``path`` at a warehouse address.
 
     A table already registered under that name is replaced only when it is external (its files are
     left in place); a managed table is refused, so publishing never deletes data it did not write.
     """
-    overwrite_table(df, path, partition_by)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(dataset)}")
-    table = port_table(dataset, name)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {port_database(project, dataset)}")
+    table = port_table(project, dataset, name)
     if spark.catalog.tableExists(table):
         require_external(spark, table)
         spark.sql(f"DROP TABLE {table}")
@@ -47,12 +60,12 @@ def publish(spark: SparkSession, df: DataFrame, dataset: str, name: str, path: s
     return table
 
 
-def resolve_port(snapshot: DataFrame, dpc_id: str) -> tuple[str, str, str | None]:
-    """(dataset, table, view) of a contract's warehouse port; the catalog row is looked up by id."""
+def resolve_port(snapshot: DataFrame, dpc_id: str) -> tuple[str, str, str, str | None]:
+    """(project, dataset, table, view) of a contract's warehouse port; the catalog row is looked up by id."""
     rows = (
         con.contract_ports(snapshot.where(F.col("dpc_id") == dpc_id))
         .where(F.col("system") == "bigquery")
-        .select("dataset", "table_name", "view_name")
+        .select("project_id", "dataset", "table_name", "view_name")
         .distinct()
         .limit(2)
         .collect()
@@ -61,14 +74,14 @@ def resolve_port(snapshot: DataFrame, dpc_id: str) -> tuple[str, str, str | None
         raise KeyError(f"no warehouse port for contract {dpc_id}")
     if len(rows) > 1:
         raise ValueError(f"contract {dpc_id} has several warehouse ports")
-    return rows[0]["dataset"], rows[0]["table_name"], rows[0]["view_name"]
+    return tuple(rows[0])
 
 
 def open_port(spark: SparkSession, snapshot: DataFrame, dpc_id: str) -> DataFrame:
     """The table or view a contract publishes (the view when the port names one)."""
-    dataset, table, view = resolve_port(snapshot, dpc_id)
-    name = view if view and spark.catalog.tableExists(port_table(dataset, view)) else table
-    return spark.table(port_table(dataset, name))
+    project, dataset, table, view = resolve_port(snapshot, dpc_id)
+    name = view if view and spark.catalog.tableExists(port_table(project, dataset, view)) else table
+    return spark.table(port_table(project, dataset, name))
 
 
 def quality_run(
@@ -84,44 +97,44 @@ def quality_run(
     ports = (
         con.contract_ports(snapshot)
         .where(F.col("system") == "bigquery")
-        .select("dpc_id", "dataset", "table_name")
+        .select("dpc_id", *ADDRESS)
         .distinct()
     )
     # The list of distinct port tables is catalog metadata (one entry per published table).
     daily = None
-    for r in ports.select("dataset", "table_name").distinct().collect():
-        if not (r["dataset"] and r["table_name"]) or not spark.catalog.tableExists(port_table(r["dataset"], r["table_name"])):
+    for address in ports.select(*ADDRESS).distinct().collect():
+        if not all(address) or not spark.catalog.tableExists(port_table(*address)):
             continue
-        table = spark.table(port_table(r["dataset"], r["table_name"]))
+        table = spark.table(port_table(*address))
         if "date" not in table.columns:
             continue
         counts = table.where(F.col("date").between(F.lit(start), F.lit(end))).groupBy("date").agg(
             F.count("*").alias("n")
-        ).withColumns({"dataset": F.lit(r["dataset"]), "table_name": F.lit(r["table_name"])})
-        groups = spark.range(1).select(F.lit(r["dataset"]).alias("dataset"), F.lit(r["table_name"]).alias("table_name"))
-        cal = daily_calendar(groups, start, end, counts, ["dataset", "table_name"])
+        ).withColumns({c: F.lit(address[c]) for c in ADDRESS})
+        groups = spark.range(1).select(*[F.lit(address[c]).alias(c) for c in ADDRESS])
+        cal = daily_calendar(groups, start, end, counts, ADDRESS)
         daily = cal if daily is None else daily.unionByName(cal)
     declared = checks.where(F.col("name").isin(FRESHNESS, AVERAGE_COUNT)).select(
         "dpc_id", F.col("name").alias("check_name"), "suite"
     ).distinct().join(ports, "dpc_id", "left")
     unchecked = declared if daily is None else declared.join(
-        daily.select("dataset", "table_name").distinct(), ["dataset", "table_name"], "left_anti"
+        daily.select(*ADDRESS).distinct(), ADDRESS, "left_anti"
     )
     undecided = unchecked.selectExpr(
-        "dpc_id", "check_name", "suite", "dataset", "table_name", "cast(null as date) as date", "cast(null as bigint) as n",
+        "dpc_id", "check_name", "suite", *ADDRESS, "cast(null as date) as date", "cast(null as bigint) as n",
         "cast(null as boolean) as passed", "cast(null as int) as baseline_days", "cast(null as double) as low",
         "cast(null as double) as high", "'no table with dates at the port' as reason",
     )
     if daily is None:
         return undecided
-    band = weekday_band(daily, ["dataset", "table_name"])
+    band = weekday_band(daily, ADDRESS)
     fresh = freshness(daily)
-    by_fresh = declared.where(F.col("check_name") == FRESHNESS).join(fresh, ["dataset", "table_name"]).select(
-        "dpc_id", "check_name", "suite", "dataset", "table_name", "date", "n", "passed",
+    by_fresh = declared.where(F.col("check_name") == FRESHNESS).join(fresh, ADDRESS).select(
+        "dpc_id", "check_name", "suite", *ADDRESS, "date", "n", "passed",
         F.lit(None).cast("int").alias("baseline_days"), F.lit(None).cast("double").alias("low"),
         F.lit(None).cast("double").alias("high"),
     )
-    by_band = declared.where(F.col("check_name") == AVERAGE_COUNT).join(band, ["dataset", "table_name"]).select(
-        "dpc_id", "check_name", "suite", "dataset", "table_name", "date", "n", "passed", "baseline_days", "low", "high"
+    by_band = declared.where(F.col("check_name") == AVERAGE_COUNT).join(band, ADDRESS).select(
+        "dpc_id", "check_name", "suite", *ADDRESS, "date", "n", "passed", "baseline_days", "low", "high"
     )
     return by_fresh.unionByName(by_band).withColumn("reason", F.lit(None).cast("string")).unionByName(undecided)

@@ -82,7 +82,7 @@ def test_freshness_verdicts_match_day_counts(spark, sf001):
 
 
 def test_quality_summary_agrees_with_daily_run(spark, sf001):
-    keys = ("dpc_id", "check_name", "suite", "dataset", "table_name")
+    keys = ("dpc_id", "check_name", "suite", "project_id", "dataset", "table_name")
     days = {}
     for r in port_jobs.contract_quality_run(spark, sf001).collect():
         days.setdefault(tuple(r[k] for k in keys), []).append((r.date, r.passed))
