@@ -47,7 +47,9 @@ def ad_log_rows(business: DataFrame, deleted: DataFrame, as_of: dt.date | str,
 
 def erase_vins_in_table(spark: SparkSession, table_path: str, deleted: DataFrame) -> list[dt.date]:
     """Rewrite every date partition of the day-partitioned log at ``table_path`` that still holds a
-    VIN of a deleted listing; other partitions are not touched. Returns the rewritten days."""
+    VIN of a deleted listing; other partitions are not touched. Returns the rewritten days.
+
+    This goes by the folder, not the table: expired days are cleaned as long as their files exist."""
     stored = spark.read.parquet(table_path)
     ids = al.deleted_ids(deleted)
     dirty_days = (
@@ -70,10 +72,13 @@ def ingest_ad_log(
     deleted listings in earlier partitions too, and drop partitions past the retention period.
     A version that an earlier load stored under another day stays only where it is the latest.
     Returns the catalog name of the table."""
+    cutoff = al.minus_years(as_date(as_of), years)
     rows = cut_lineage(ad_log_rows(business, deleted, as_of, years))
     key = [*al.VERSION_KEY, "is_deleted"]
     days = [r["date"] for r in rows.select("date").distinct().collect()]
-    elsewhere = read_back(spark, table_path, rows.schema).where(~F.col("date").isin(days))
+    elsewhere = read_back(spark, table_path, rows.schema).where(
+        (F.col("date") >= F.lit(cutoff)) & ~F.col("date").isin(days)
+    )
     again = elsewhere.join(rows.select(*key), key, "left_semi")
     moved = [r["date"] for r in again.select("date").distinct().collect()]
     if moved:
@@ -82,8 +87,7 @@ def ingest_ad_log(
         rows = latest.unionByName(others.select(*INGEST_COLUMNS))
     replace_days(rows, table_path, [*days, *moved], "date", ("id",))
     erase_vins_in_table(spark, table_path, deleted)
-    name = register_table(spark, table_path, table_name)
-    cutoff = al.minus_years(as_date(as_of), years)
+    name = register_table(spark, table_path, table_name, cutoff)
     expire_partitions(spark, name, cutoff, days=0)
     return name
 

@@ -22,6 +22,10 @@ from meshlake.functions.time import as_date
 from meshlake.plans.storage import cut_lineage
 
 DEFAULT_EXPIRY_DAYS = 720
+# Table property with the first day that expiry has kept.
+KEPT_FROM = "meshlake.kept_from"
+# The folder name of rows without a partition value.
+NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _writer(df: DataFrame, partition_by: str | None, cluster_by: tuple[str, ...] = ()):
@@ -119,11 +123,34 @@ def read_partitions(
     return df
 
 
-def register_table(spark: SparkSession, path: str, name: str | None = None) -> str:
-    """Register the partitioned folder as an external catalog table and discover its partitions."""
+def _stored_days(spark: SparkSession, path: str, field: str) -> list[str]:
+    """The partition values that have a folder under ``path``."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{field}=*")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [status.getPath().getName().split("=", 1)[1] for status in found or []]
+
+
+def _add_partitions(spark: SparkSession, table: str, field: str, values: list[str]) -> None:
+    if values:
+        specs = " ".join(f"PARTITION ({field} = DATE'{v}')" for v in sorted(values))
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+
+
+def register_table(spark: SparkSession, path: str, name: str | None = None,
+                   kept_from: dt.date | str | None = None, field: str = "date") -> str:
+    """Register the day-partitioned folder as an external catalog table with the days it holds.
+
+    Days before ``kept_from``, and days that the table itself has expired before, are left out: their
+    files may still be in the folder, but readers of the table no longer see them.
+    """
     name = name or f"meshlake_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
-    spark.sql(f"MSCK REPAIR TABLE {name}")
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    bound = max(str(kept_from or ""), properties.get(KEPT_FROM, ""))
+    days = _stored_days(spark, path, field)
+    _add_partitions(spark, name, field, [d for d in days if d != NULL_DAY and d >= bound])
+    if NULL_DAY in days:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({field} = NULL)")
     return name
 
 
@@ -142,7 +169,8 @@ def expire_partitions(
     """Drop the partitions of catalog table ``table`` dated before ``as_of - days``.
 
     The partition list is table metadata (one entry per day), so it is read on the driver. Returns
-    the dropped partition values. Only external tables are accepted (``require_external``).
+    the dropped partition values. The table remembers the cutoff, so registering its folder again does
+    not bring the days back. Only external tables are accepted (``require_external``).
     """
     require_external(spark, table)
     cutoff = as_date(as_of) - dt.timedelta(days=days)
@@ -150,9 +178,12 @@ def expire_partitions(
     for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
         spec = dict(part.split("=", 1) for part in row[0].split("/"))
         value = spec.get(field)
-        if value is not None and value != "__HIVE_DEFAULT_PARTITION__" and dt.date.fromisoformat(value) < cutoff:
+        if value is not None and value != NULL_DAY and dt.date.fromisoformat(value) < cutoff:
             expired.append(value)
     if expired:
         specs = ", ".join(f"PARTITION ({field} = DATE'{v}')" for v in expired)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    if str(cutoff) > properties.get(KEPT_FROM, ""):
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{KEPT_FROM}' = '{cutoff}')")
     return expired
