@@ -4,13 +4,11 @@ Sources. In deployment each topic is a Kafka topic (``read_kafka_events``); any
 receives Parquet files in arrival order works the same way (``read_event_stream``). Both give a
 stream with the declared event schema.
 
-Landing (``start_event_landing``): every micro-batch keeps the first delivery of each ``event_id``
-and drops ids already landed, by an anti-join against the ``event_id`` column of the landed and
-quarantine tables (column-pruned scans). When the batch's ids fit a broadcast, the landed ids are
-probed against them inside the scan, so only the few ids already landed are joined and the landed
-table is never shuffled. Because the landed tables themselves are the
-de-duplication state, a micro-batch replayed after a failure writes nothing twice, and an id that
-comes again any time later, even with another event time, is still dropped.
+Landing (``start_event_landing``): the stream's state holds the first delivery of every ``event_id``, so
+a redelivery is dropped however late it comes, and a micro-batch costs what it brings, not what has
+landed before. Each micro-batch writes its own partitions, (event day, batch), and replaces them when it
+is replayed after a failure. The state grows with the table: keep it on disk by setting
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
 
 Counts (``start_daily_counts``): a two-day event-time watermark bounds the state. Events repeating
 an ``event_id`` within the watermark count once (``dropDuplicatesWithinWatermark``); counts are
@@ -30,8 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meshlake.functions.time import utc_day
 from meshlake.operators import demand as dm
-from meshlake.plans.joins import fits_broadcast, small_side
-from meshlake.plans.tables import append_table, replace_partitions
+from meshlake.plans.joins import small_side
+from meshlake.plans.tables import replace_partitions
 from meshlake.sources.tables import DEMAND_EVENTS
 
 REFRESH = "15 minutes"
@@ -84,59 +82,75 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _landed_ids(spark: SparkSession, path: str) -> DataFrame | None:
-    if not _path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).select("event_id")
-
-
 def _trigger(writer, trigger: str | None, available_now: bool):
     if available_now:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger or REFRESH)
 
 
-def land_batch(
-    spark: SparkSession, batch: DataFrame, types: DataFrame, table_path: str, quarantine_path: str
-) -> None:
-    """Land one micro-batch: first deliveries only, new ids only, mapped rows to ``table_path`` and
-    unmapped ones to ``quarantine_path``, both partitioned by event day."""
-    deduped = dm.dedupe_events(batch).persist()
-    ids = deduped.select("event_id")
-    probe = fits_broadcast(ids)
-    fresh = deduped
-    for path in (table_path, quarantine_path):
-        seen = _landed_ids(spark, path)
-        if seen is None:
-            continue
-        if probe:
-            # The landed ids are scanned and probed against the broadcast batch ids, so only ids
-            # already landed leave the scan and the landed table itself is never shuffled.
-            seen = seen.join(F.broadcast(ids), "event_id", "left_semi")
-        fresh = fresh.join(seen, "event_id", "left_anti")
-    # Materialised once so both writes see the same rows and the landed ids are read once.
-    fresh = fresh.persist()
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """The events of a stream by their first delivery, each in the micro-batch that brought it.
+
+    For output mode ``update``: ids that come again in a later micro-batch are updated there, and left
+    out because their first delivery is an earlier batch's. Of one batch's deliveries the one received
+    first counts. All of a batch shares one ``current_timestamp``, also when it is replayed.
+    """
+    arrival = F.struct("_batch_ts", F.col("received_at").isNull(), "received_at")
+    first = (
+        events.withColumn("_batch_ts", F.current_timestamp())
+        .groupBy("event_id")
+        .agg(F.min_by(F.struct("_batch_ts", *events.columns), arrival).alias("_e"))
+    )
+    # The id is read from the row, not the grouping key: a batch that Spark knows to be sorted by its key
+    # can't be cached in ``land_batch``.
+    return first.where(F.col("_e._batch_ts") == F.current_timestamp()).select(
+        *[F.col(f"_e.{c}").alias(c) for c in events.columns]
+    )
+
+
+def land_batch(batch: DataFrame, batch_id: int, types: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Write one micro-batch of first deliveries: mapped rows to ``table_path``, unmapped ones to
+    ``quarantine_path``, both partitioned by event day and batch. Writing it again changes nothing."""
+    # Kept, so that both writes take the same rows from the stream's state.
+    batch = batch.persist()
     try:
-        mapped, quarantined = dm.classify_demand(fresh, types)
-        append_table(mapped, table_path, "date", ("event_id",))
-        append_table(quarantined.withColumn("date", utc_day("event_ts")), quarantine_path, "date", ("event_id",))
+        mapped, quarantined = dm.classify_demand(batch, types)
+        for rows, path in ((mapped, table_path), (quarantined.withColumn("date", utc_day("event_ts")), quarantine_path)):
+            (
+                rows.withColumn("batch", F.lit(batch_id))
+                .repartitionByRange("date", "event_id")
+                .sortWithinPartitions("date", "event_id")
+                .write.partitionBy("date", "batch")
+                .mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .parquet(path)
+            )
     finally:
-        fresh.unpersist()
-        deduped.unpersist()
+        batch.unpersist()
 
 
 def start_event_landing(
     events: DataFrame, types: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
     trigger: str | None = None, available_now: bool = False,
 ) -> StreamingQuery:
-    """Start landing the event stream; resumes from ``checkpoint`` after a stop."""
+    """Start landing the event stream; resumes from ``checkpoint`` after a stop.
+
+    The checkpoint knows what has landed, so a table that exists already needs the one it was landed with.
+    """
     spark = events.sparkSession
+    if _path_exists(spark, table_path) and not _path_exists(spark, checkpoint):
+        raise ValueError(f"{table_path} has landed events, but {checkpoint} does not exist")
     types = types.select("namespace", "demand_type").persist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        land_batch(spark, batch, types, table_path, quarantine_path)
+        land_batch(batch, batch_id, types, table_path, quarantine_path)
 
-    writer = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = (
+        first_deliveries(events)
+        .writeStream.outputMode("update")
+        .foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
+    )
     return _trigger(writer, trigger, available_now).start()
 
 

@@ -69,6 +69,31 @@ def test_landing_survives_restart(spark, sf001, arrivals):
     assert expected.select(*cols).exceptAll(landed.select(*cols)).count() == 0
 
 
+def test_replayed_and_redelivered_events_land_once(spark):
+    # Invented events: the second file repeats an event with another day and an earlier arrival.
+    event = lambda i, day, received: (i, "n", dt.datetime(2024, 12, day, 9), dt.datetime(2024, 12, received, 9))
+    schema = "event_id string, namespace string, event_ts timestamp, received_at timestamp"
+    types = spark.createDataFrame([("n", "ad_view")], "namespace string, demand_type string")
+    root = tempfile.mkdtemp(prefix="meshlake-")
+    out, watched = f"{root}/out", f"{root}/in"
+
+    def deliver_and_land(*rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(watched)
+        stream = ds.read_event_stream(spark, watched, spark.createDataFrame([], schema).schema)
+        _run(lambda: ds.start_event_landing(stream, types, out, f"{root}/q", f"{root}/chk", available_now=True))
+
+    deliver_and_land(event("a", 5, 6), event("a", 4, 5), event("b", 5, 6))
+    deliver_and_land(event("a", 1, 1), event("c", 5, 7))
+    landed = lambda: sorted((r.event_id, r.event_ts.day) for r in spark.read.parquet(out).collect())
+    assert landed() == [("a", 4), ("b", 5), ("c", 5)]
+    last = spark.read.parquet(out).agg(F.max("batch")).first()[0]
+    again = spark.createDataFrame([event("c", 5, 7)], schema)
+    ds.land_batch(again, last, types, out, f"{root}/q")
+    assert landed() == [("a", 4), ("b", 5), ("c", 5)]
+    with pytest.raises(ValueError, match="does not exist"):
+        ds.start_event_landing(again, types, out, f"{root}/q", f"{root}/other", available_now=True)
+
+
 @pytest.mark.parametrize("dealer", [False, True])
 def test_counts_stream_within_bounds(spark, sf001, arrivals, dealer):
     chunks, events = arrivals
