@@ -125,6 +125,24 @@ def test_word_scores(spark, odd_docs):
     assert word_model.score_words(odd_docs, word_model.learn_words(train.where("false"))).count() == odd_docs.count()
 
 
+def test_word_scores_hold_every_pair(spark, monkeypatch):
+    rng = random.Random(12)
+    docs = spark.createDataFrame([(k, prose(rng, 300)) for k in range(40)] + [(None, "no id"), (2**60 + 1, None)], "doc_id long, text string").repartition(3)
+    turned = docs.withColumn("text", F.array_join(F.reverse(F.split("text", r"\s+")), " "))
+    model = word_model.learn_words(docs)
+
+    def scores(frame):
+        return {r["doc_id"]: r["score"] for r in word_model.score_words(frame, model).collect()}
+
+    whole, other = scores(docs), scores(turned)
+    # Each pair occurs once; the same words in another order are less likely.
+    assert all(whole[k] > other[k] + 100 for k in range(40))
+    monkeypatch.setattr(word_model, "BLOCK_BYTES", 1 << 12)
+    assert scores(docs) == pytest.approx(whole, rel=1e-12)
+    monkeypatch.setattr(word_model, "FILTER_BYTES", 1 << 10)
+    assert scores(docs) == pytest.approx(whole, rel=1e-12)
+
+
 def test_archives_round_trip(spark):
     rng = random.Random(6)
     html = ["<p>" + prose(rng, 60) + "</p>" for _ in range(40)]
