@@ -1,4 +1,9 @@
-"""Texts of common licences, and the one-line notices that stand for a licence."""
+"""Texts of common licences, and the one-line notices that stand for a licence.
+
+Long licences lie in ``licence_files``, one file for each, named by its id.
+"""
+
+from importlib.resources import files
 
 _WARRANTY = """
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
@@ -27,7 +32,52 @@ FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
 ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
 """
 
-LICENCES: dict[str, tuple[str, ...]] = {
+_BSD_TERMS = (
+    """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+    that the following conditions are met:""",
+    """Redistributions of source code must retain the above copyright notice, this list of conditions and the
+    following disclaimer.""",
+    """Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+    following disclaimer in the documentation and/or other materials provided with the distribution.""",
+    """Neither the name of the {holder} nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission.""",
+)
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE {holders} AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED. IN NO EVENT SHALL THE {liable} OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY
+OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
+
+def _bsd(conditions: int) -> tuple[str, ...]:
+    """The BSD licence with so many conditions: numbered or not, with and without its title."""
+    parties = [("copyright holder", "COPYRIGHT HOLDERS", "COPYRIGHT HOLDER"), ("copyright holder", "COPYRIGHT HOLDERS", "COPYRIGHT OWNER"),
+               ("University", "REGENTS", "REGENTS")]
+    titles = ["", f"BSD {conditions}-Clause License\n"] + ['The 3-Clause BSD License\n', '"New" BSD License\n'] * (conditions == 3)
+    texts = []
+    for holder, holders, liable in parties:
+        for number in ("{}. ", "* "):
+            items = [number.format(k) + term for k, term in enumerate(_BSD_TERMS[1 : conditions + 1], 1)]
+            text = "\n".join([_BSD_TERMS[0], *items, _BSD_DISCLAIMER]).format(holder=holder, holders=holders, liable=liable)
+            texts += [title + text for title in titles]
+    return tuple(texts)
+
+
+def _whole_texts() -> dict[str, tuple[str, ...]]:
+    """The texts of ``licence_files``, each also without the advice that follows its terms."""
+    found = {}
+    for file in files(__package__).joinpath("licence_files").iterdir():
+        text, end = file.read_text("utf-8"), "END OF TERMS AND CONDITIONS"
+        terms = text.partition(end)[0]
+        found[file.name.removesuffix(".txt")] = (text,) if terms == text else (text, terms, terms + end)
+    return found
+
+
+_NOTICES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
@@ -58,4 +108,9 @@ LICENCES: dict[str, tuple[str, ...]] = {
     "CC-BY-4.0": ("Licensed under CC BY 4.0.",),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
+    "BSD-2-Clause": _bsd(2),
+    "BSD-3-Clause": _bsd(3),
 }
+
+_WHOLE = _whole_texts()
+LICENCES = {name: _NOTICES.get(name, ()) + _WHOLE.get(name, ()) for name in sorted(_NOTICES.keys() | _WHOLE.keys())}

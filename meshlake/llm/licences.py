@@ -16,8 +16,8 @@ SPELLINGS = (
     ("whilst", "while"), ("copyright owner", "copyright holder"), ("https://", "http://"),
 )
 
-# Nearly every licence speaks of a licence or a permission. No step below makes or hides these stems.
-STEMS = ("licen", "permission")
+# Nearly every licence speaks of a licence or of what is permitted. No step below makes or hides these stems.
+STEMS = ("licen", "permi")
 
 
 def canonical_text(text: Column) -> Column:

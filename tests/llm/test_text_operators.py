@@ -8,6 +8,7 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from conftest import prose
@@ -107,6 +108,21 @@ def test_licences(spark, odd_docs):
     assert licences.find_licences(odd_docs, known).count() == 0
 
 
+def test_whole_licence_files(spark):
+    folder = Path("/usr/share/common-licenses")
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0", "BSD": "BSD-3-Clause"}
+    texts = [(name, (folder / file).read_text()) for file, name in names.items() if (folder / file).exists()]
+    if not texts:
+        pytest.skip("this system has no licence texts")
+    texts.append(("Apache-2.0", dict(texts)["Apache-2.0"].split("END OF TERMS AND CONDITIONS")[0]))
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(texts)], "doc_id long, text string")
+    known = licences.known_licences(spark)
+    got = {(r["doc_id"], r["license_id"]) for r in licences.find_licences(docs, known).where("scope = 'document'").collect()}
+    assert got == {(k, name) for k, (name, _) in enumerate(texts)}
+    # The stems let every known text through.
+    assert known.where("not lower(text) like '%licen%' and not lower(text) like '%permi%'").isEmpty()
+
+
 def test_word_scores(spark, odd_docs):
     train = odd_docs.where("doc_id % 3 <> 1")
     words = lambda text: [*(text or "").encode().lower().split(), None]
