@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from meshlake.llm import benchmark_leaks, language, near_text, packing, personal_data
 from meshlake.plans.storage import scratch_path
 
+# Least similarity, in percent, of two documents of which only one is trained on.
+NEAR_PERCENT = 80
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without letters and those far from every language of the corpus."""
@@ -21,8 +24,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    copies = near_text.near_duplicates(docs).where("not kept").select("doc_id")
+    """Keep one document of each group of near-duplicates, linked by a similarity of 0.8 or more."""
+    copies = near_text.near_duplicates(docs, NEAR_PERCENT).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

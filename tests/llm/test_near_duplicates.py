@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from conftest import prose
 
+import corpus_pipeline
 from meshlake.llm import near_text, near_vectors
 from meshlake.llm.near_text import similarity_sketch
 
@@ -53,6 +54,15 @@ def test_documents_match_all_pairs(spark):
     assert len(set(expected.values())) > 62  # the copies fall into several groups
 
 
+def test_similarity_is_a_parameter(spark):
+    words = [f"w{k}" for k in range(104)]
+    edited = words[:30] + ["x"] + words[31:70] + ["y"] + words[71:]  # 90 of 110 shingles are common: 0.818
+    frame = spark.createDataFrame([(1, " ".join(words), "en", "s"), (2, " ".join(edited), "en", "s")], "doc_id long, text string, lang string, source string")
+    assert [near_text.near_duplicates(frame, p).where("kept").count() for p in (80, 85)] == [1, 2]
+    assert [near_text.bands_for(p) for p in (80, 85)] == [38, 24]
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, frame, "").collect()] == [1]
+
+
 def test_odd_documents(spark, odd_docs):
     rows = near_text.near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
