@@ -17,8 +17,9 @@ WINDOW = 1024
 # Remainders of documents that one index shard holds and packs.
 SHARD_DOCUMENTS = 4096
 K1, B = 1.2, 0.75
-# Ids that more than this share of a shard's documents hold say little about any and are not indexed.
-COMMON = 0.05
+# Ids that more than this share of a shard's documents hold have a row of weights for all documents, which is
+# faster to add than a long list.
+COMMON = 0.125
 
 
 class Bm25Index:
@@ -29,9 +30,6 @@ class Bm25Index:
         owner = np.repeat(np.arange(len(documents)), sizes)
         cells, counts = np.unique(np.concatenate(documents).astype(np.int64) << 32 | owner, return_counts=True)
         n = len(documents)
-        _, which, held_by = np.unique(cells >> 32, return_inverse=True, return_counts=True)
-        telling = (held_by <= max(COMMON * n, 1))[which]
-        cells, counts = cells[telling], counts[telling]
         self._documents = cells & 0xFFFFFFFF
         self._terms, self._begins, held_by = np.unique(cells >> 32, return_index=True, return_counts=True)
         self._sizes = held_by
@@ -39,13 +37,20 @@ class Bm25Index:
         length = K1 * (1 - B + B * sizes / max(sizes.mean(), 1))
         self._weights = np.repeat(idf, held_by) * counts * (K1 + 1) / (counts + length[self._documents])
         self._n = n
+        common = held_by > COMMON * n
+        self._row = np.where(common, np.cumsum(common) - 1, -1)
+        self._rows = np.zeros((common.sum(), n), np.float32)
+        row = np.repeat(self._row, held_by)
+        self._rows[row[row >= 0], self._documents[row >= 0]] = self._weights[row >= 0]
 
     def scores(self, query: np.ndarray) -> np.ndarray:
         """The BM25 score of every document for the distinct ids of ``query``."""
         term = np.flatnonzero(np.isin(self._terms, query, assume_unique=False, kind="table"))
+        rows = self._row[term]
+        term, rows = term[rows < 0], rows[rows >= 0]
         size = self._sizes[term]
         postings = np.arange(size.sum()) + np.repeat(self._begins[term] - (np.cumsum(size) - size), size)
-        return np.bincount(self._documents[postings], self._weights[postings], self._n)
+        return np.bincount(self._documents[postings], self._weights[postings], self._n) + self._rows[rows].sum(axis=0)
 
 
 def pack_shard(remainders: list[np.ndarray], window: int = WINDOW) -> list[list[tuple[int, int, int]]]:

@@ -73,3 +73,11 @@ def test_packing_joins_related_documents():
     windows = packing.pack_shard(documents)
     together = [len({d % 20 for d, _, _ in w}) for w in windows if len(w) > 1]
     assert np.mean([n == 1 for n in together]) > 0.7
+
+
+def test_packing_joins_related_documents_of_a_small_shard():
+    rng = np.random.default_rng(5)
+    topics = [rng.integers(1, 50_000, 200) for _ in range(4)]
+    documents = [rng.choice(topics[k % 4], 256) for k in range(16)]
+    windows = packing.pack_shard(documents)
+    assert [{d % 4 for d, _, _ in w} for w in windows] == [{0}, {1}, {2}, {3}]
