@@ -15,8 +15,8 @@ from meshlake.llm.shingles import hash_spans
 END_ID = 0
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
-# Pieces whose ids a Python worker keeps, some 200 bytes each.
-_CACHED_PIECES = 1_300_000
+# Bytes of pieces and their ids that a Python worker keeps from one task to the next.
+_CACHE_BYTES = 40_000_000
 
 
 def _byte_class(members: str) -> np.ndarray:
@@ -65,37 +65,82 @@ def piece_starts(buffer: np.ndarray) -> np.ndarray:
     return starts
 
 
+class _KnownPieces:
+    """The ids of pieces met so far, by the pieces' hashes, in flat arrays of some 16 bytes a piece."""
+
+    def __init__(self, dtype: np.dtype):
+        self._dtype = dtype
+        self.clear()
+
+    def clear(self) -> None:
+        self.keys, self._begin, self._count = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, self._dtype)
+
+    def add(self, keys: np.ndarray, ids: list[bytes]) -> None:
+        """Add pieces that are not there yet; ``keys`` ascend."""
+        count = np.array([len(i) for i in ids], np.int32) // self._dtype.itemsize
+        begin = len(self.ids) + np.cumsum(count) - count
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self._begin, self._count = (
+            np.insert(old, at, new) for old, new in ((self.keys, keys), (self._begin, begin), (self._count, count))
+        )
+        self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(ids), self._dtype)))
+
+    def missing(self, keys: np.ndarray) -> np.ndarray:
+        """Which of ``keys`` are not there."""
+        if not len(self.keys):
+            return np.ones(len(keys), bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] != keys
+
+    def places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of known pieces begin, and how many they are."""
+        at = np.searchsorted(self.keys, keys)
+        return self._begin[at].astype(np.int64), self._count[at].astype(np.int64)
+
+    @property
+    def nbytes(self) -> int:
+        return self.keys.nbytes + self._begin.nbytes + self._count.nbytes + self.ids.nbytes
+
+
 class Encoder:
     """Encodes texts and ends each with ``END_ID``.
 
+    The names of special tokens in a text give those tokens, or with ``plain_names`` are ordinary text.
+
     Texts are cut where the tokenizer begins a new token anyway. Most pieces are frequent words, so
     each distinct piece is looked up once for all texts of a call, and the tokenizer encodes only
     pieces that this worker has not met.
     """
 
-    _kept: dict[int, Encoder] = {}
+    _kept: dict[tuple[int, bool], Encoder] = {}
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, plain_names: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True  # the names of special tokens are ordinary text
+        self._tokenizer.encode_special_tokens = plain_names
+        names = () if plain_names else (t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values())
+        # No name holds a place where texts are cut, so each lies within a piece.
+        self._names = tuple(names)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._tokens = self._tokenizer.model.tokenize
         self._code = "H" if self.dtype.itemsize == 2 else "I"
-        self._pieces: dict[int, bytes] = {}
+        self._pieces = _KnownPieces(self.dtype)
 
     @classmethod
-    def of(cls, definition: str) -> Encoder:
+    def of(cls, definition: str, plain_names: bool = False) -> Encoder:
         """The worker's encoder for this tokenizer; its known pieces stay from one task to the next."""
-        key = hash(definition)
+        key = hash(definition), plain_names
         if key not in cls._kept:
-            cls._kept[key] = cls(definition)
+            cls._kept[key] = cls(definition, plain_names)
         return cls._kept[key]
 
-    def _encode(self, piece: bytes) -> bytes:
+    def _encode(self, piece: bytes, names: list[bytes]) -> bytes:
+        """The ids of one piece; ``names`` are those of special tokens that it may hold."""
         text = piece.decode()
+        if names and any(name in piece for name in names):
+            return array(self._code, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if text.removeprefix(" ").isalpha():
             words = [text.replace(" ", _SPACE) if text.isascii() else piece.decode("latin-1").translate(_CHARACTERS)]
         else:
@@ -115,19 +160,16 @@ class Encoder:
         begin = np.flatnonzero(starts)
         end = np.append(begin[1:], len(buffer))[: len(begin)]
         distinct, first, which = np.unique(hash_spans(buffer, begin, end), return_index=True, return_inverse=True)
-        if len(self._pieces) + len(distinct) > _CACHED_PIECES:
+        if self._pieces.nbytes > _CACHE_BYTES:
             self._pieces.clear()
-        keys = distinct.tolist()
-        ids = list(map(self._pieces.get, keys))
-        for k, known in enumerate(ids):
-            if known is None:
-                at = first[k]
-                ids[k] = self._pieces[keys[k]] = self._encode(text[begin[at] : end[at]])
-        lengths = np.array([len(i) for i in ids], np.int64) // self.dtype.itemsize
-        flat = np.frombuffer(b"".join(ids), self.dtype)
+        new = np.flatnonzero(self._pieces.missing(distinct))
+        if len(new):
+            names = [name for name in self._names if name in text]
+            self._pieces.add(distinct[new], [self._encode(text[b:e], names) for b, e in zip(begin[first[new]].tolist(), end[first[new]].tolist())])
+        starts_at, lengths = self._pieces.places(distinct)
         n = lengths[which]
-        place = np.arange(n.sum()) + np.repeat((np.cumsum(lengths) - lengths)[which] - (np.cumsum(n) - n), n)
-        every = flat[place]
+        place = np.arange(n.sum()) + np.repeat(starts_at[which] - (np.cumsum(n) - n), n)
+        every = self._pieces.ids[place]
         # Where each text ends among the ids of all.
         stops = np.concatenate(([0], np.cumsum(n)))[np.searchsorted(begin, ends)]
         tail = np.array([END_ID], self.dtype)

@@ -20,15 +20,15 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 @pytest.fixture(scope="module")
 def plain_ids():
     tokenizer = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
 def test_encoder_equals_tokenizer(odd_texts, plain_ids):
     with open(f"{FOLDER}/byte_bpe_50k.json", encoding="utf-8") as f:
         encoder = Encoder(f.read())
-    texts = [*odd_texts, "a\n\nb", "a \n b", "é è", "a…b c", "5.6, ok", "x　 y", "\r\n a"]
-    assert [ids.tolist() for ids in encoder.encode(texts)] == [plain_ids(t) for t in texts]
+    texts = [*odd_texts, "a\n\nb", "a \n b", "é è", "a…b c", "5.6, ok", "x　 y", "\r\n a", "x <|endoftext|> y", "x  <|endoftext|>.\n<|endoftext|>"]
+    for _ in range(2):
+        assert [ids.tolist() for ids in encoder.encode(texts)] == [plain_ids(t) for t in texts]
 
 
 def test_perfect_hash_is_minimal():
