@@ -41,3 +41,11 @@ def table_batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
 def ragged(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     """A list array whose row i holds ``values`` from the end of row i - 1 up to ``ends[i]``."""
     return pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), pa.array(values))
+
+
+def merge_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, each with the sum of its counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 from pyspark import Broadcast
@@ -44,62 +45,68 @@ _CHARACTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not i
 _SPACE = chr(_CHARACTERS[32])
 
 
+def word_starts(buffer: np.ndarray) -> np.ndarray:
+    """The single spaces between two visible characters of UTF-8 text. A tokenizer whose tokens hold a space
+    at their beginning alone begins a token at each."""
+    here, before = buffer[1:], buffer[:-1]
+    at = np.flatnonzero((here == 32) & _VISIBLE[before]) + 1
+    at = at[at + 1 < len(buffer)]
+    following = buffer[at + 1]
+    maybe_space_before = (buffer[at - 1] >= 128) & (_MAYBE_SPACE[buffer[np.maximum(at - 2, 0)]] | _MAYBE_SPACE[buffer[np.maximum(at - 3, 0)]])
+    return at[_VISIBLE[following] & ~_MAYBE_SPACE[following] & ~maybe_space_before]
+
+
 def piece_starts(buffer: np.ndarray) -> np.ndarray:
     """For each byte of UTF-8 text but the first, whether a byte-level tokenizer surely begins a token there.
 
-    It does at a single space between two visible characters, at a full stop or comma after an ASCII
-    letter, at a line feed after either, and at an ASCII letter after a single line feed.
+    It does at ``word_starts``, at a full stop or comma after an ASCII letter, at a line feed after
+    either, and at an ASCII letter after a single line feed.
     """
-    here, before = buffer[1:], buffer[:-1]
     feed = buffer == 10
     letter = _LETTER[buffer]
     stop = _STOP[buffer]
     broken = feed[1:] & (letter | stop)[:-1]
     starts = (stop[1:] & letter[:-1]) | broken
     starts[1:] |= letter[2:] & broken[:-1]
-    at = np.flatnonzero((here == 32) & _VISIBLE[before]) + 1
-    at = at[at + 1 < len(buffer)]
-    following = buffer[at + 1]
-    maybe_space_before = (buffer[at - 1] >= 128) & (_MAYBE_SPACE[buffer[np.maximum(at - 2, 0)]] | _MAYBE_SPACE[buffer[np.maximum(at - 3, 0)]])
-    starts[at[_VISIBLE[following] & ~_MAYBE_SPACE[following] & ~maybe_space_before] - 1] = True
+    starts[word_starts(buffer) - 1] = True
     return starts
 
 
-class _KnownPieces:
+class KnownPieces:
     """The ids of pieces met so far, by the pieces' hashes, in flat arrays of some 16 bytes a piece."""
 
     def __init__(self, dtype: np.dtype):
         self._dtype = dtype
-        self.clear()
+        self._clear()
 
-    def clear(self) -> None:
-        self.keys, self._begin, self._count = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+    def _clear(self) -> None:
+        self._keys, self._begin, self._count = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.ids = np.zeros(0, self._dtype)
 
-    def add(self, keys: np.ndarray, ids: list[bytes]) -> None:
-        """Add pieces that are not there yet; ``keys`` ascend."""
-        count = np.array([len(i) for i in ids], np.int32) // self._dtype.itemsize
-        begin = len(self.ids) + np.cumsum(count) - count
-        at = np.searchsorted(self.keys, keys)
-        self.keys, self._begin, self._count = (
-            np.insert(old, at, new) for old, new in ((self.keys, keys), (self._begin, begin), (self._count, count))
-        )
-        self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(ids), self._dtype)))
-
-    def missing(self, keys: np.ndarray) -> np.ndarray:
-        """Which of ``keys`` are not there."""
-        if not len(self.keys):
-            return np.ones(len(keys), bool)
-        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] != keys
-
-    def places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the ids of known pieces begin, and how many they are."""
-        at = np.searchsorted(self.keys, keys)
+    def find(self, keys: np.ndarray, encode: Callable[[np.ndarray], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``ids`` those of each piece begin, and how many they are.
+
+        ``keys`` are distinct and ascend; ``encode`` gives the ids of the pieces at some places of ``keys``.
+        """
+        if self._keys.nbytes + self._begin.nbytes + self._count.nbytes + self.ids.nbytes > _CACHE_BYTES:
+            self._clear()
+        at = np.searchsorted(self._keys, keys)
+        new = np.flatnonzero(self._keys[np.minimum(at, len(self._keys) - 1)] != keys) if len(self._keys) else np.arange(len(keys))
+        if len(new):
+            ids = encode(new)
+            count = np.array([len(i) for i in ids], np.int32) // self._dtype.itemsize
+            begin = len(self.ids) + np.cumsum(count) - count
+            self._keys, self._begin, self._count = (
+                np.insert(old, at[new], more) for old, more in ((self._keys, keys[new]), (self._begin, begin), (self._count, count))
+            )
+            self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(ids), self._dtype)))
+            at = np.searchsorted(self._keys, keys)
         return self._begin[at].astype(np.int64), self._count[at].astype(np.int64)
 
-    @property
-    def nbytes(self) -> int:
-        return self.keys.nbytes + self._begin.nbytes + self._count.nbytes + self.ids.nbytes
+
+def ragged_places(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The places begin[0] ... begin[0] + count[0] - 1, then those of begin[1], and so on."""
+    return np.arange(count.sum()) + np.repeat(begin - (np.cumsum(count) - count), count)
 
 
 class Encoder:
@@ -126,7 +133,7 @@ class Encoder:
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._tokens = self._tokenizer.model.tokenize
         self._code = "H" if self.dtype.itemsize == 2 else "I"
-        self._pieces = _KnownPieces(self.dtype)
+        self.known = KnownPieces(self.dtype)
 
     @classmethod
     def of(cls, definition: str, plain_names: bool = False) -> Encoder:
@@ -147,6 +154,15 @@ class Encoder:
             words = [word for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
         return array(self._code, [t.id for word in words for t in self._tokens(word)]).tobytes()
 
+    def find_pieces(self, text: bytes, keys: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``known.ids`` the ids of some distinct pieces of ``text`` begin, and how many they are."""
+
+        def encode(new: np.ndarray) -> list[bytes]:
+            names = [name for name in self._names if name in text]
+            return [self._encode(text[b:e], names) for b, e in zip(begin[new].tolist(), end[new].tolist())]
+
+        return self.known.find(keys, encode)
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text and the end id; a null text is an empty one."""
         raw = [(t or "").encode("utf-8", "replace") for t in texts]
@@ -160,16 +176,9 @@ class Encoder:
         begin = np.flatnonzero(starts)
         end = np.append(begin[1:], len(buffer))[: len(begin)]
         distinct, first, which = np.unique(hash_spans(buffer, begin, end), return_index=True, return_inverse=True)
-        if self._pieces.nbytes > _CACHE_BYTES:
-            self._pieces.clear()
-        new = np.flatnonzero(self._pieces.missing(distinct))
-        if len(new):
-            names = [name for name in self._names if name in text]
-            self._pieces.add(distinct[new], [self._encode(text[b:e], names) for b, e in zip(begin[first[new]].tolist(), end[first[new]].tolist())])
-        starts_at, lengths = self._pieces.places(distinct)
+        starts_at, lengths = self.find_pieces(text, distinct, begin[first], end[first])
         n = lengths[which]
-        place = np.arange(n.sum()) + np.repeat(starts_at[which] - (np.cumsum(n) - n), n)
-        every = self._pieces.ids[place]
+        every = self.known.ids[ragged_places(starts_at[which], n)]
         # Where each text ends among the ids of all.
         stops = np.concatenate(([0], np.cumsum(n)))[np.searchsorted(begin, ends)]
         tail = np.array([END_ID], self.dtype)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshlake.llm import (
-    benchmark_leaks, language, licences, near_text, near_vectors, packing, personal_data, token_files, warc, word_model,
+    benchmark_leaks, language, licences, near_text, near_vectors, packing, personal_data, token_alignment, token_files, warc, word_model,
 )
 from meshlake.plans.storage import scratch_path
 
@@ -92,3 +92,8 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def leaked_benchmarks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every benchmark item found in a document."""
     return benchmark_leaks.benchmark_matches(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def token_correspondence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return token_alignment.align_tokens(_table(spark, base_dir, "documents"), os.environ["TOKENIZER_DIR"])[0]

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meshlake.llm.batches import ragged, table_batch, text_slices
+from meshlake.llm.batches import merge_counts, ragged, table_batch, text_slices
 from meshlake.llm.shingles import Words, mix
 from meshlake.plans.storage import scratch_path
 
@@ -59,13 +59,6 @@ def _pair_keys(tokens: np.ndarray) -> np.ndarray:
     return mix(before * _PAIR ^ tokens)
 
 
-def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
-
-
 def _levels(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts.astype(np.float64))[1] - 1
 
@@ -146,7 +139,7 @@ def learn_words(docs: DataFrame) -> WordModel:
             for kind, parts in fresh.items():
                 keys, counts = held[kind]
                 new = np.concatenate([np.zeros(0, np.uint64), *parts])
-                held[kind] = _merge(np.concatenate((keys, new)), np.concatenate((counts, np.ones(len(new), np.int64))))
+                held[kind] = merge_counts(np.concatenate((keys, new)), np.concatenate((counts, np.ones(len(new), np.int64))))
                 parts.clear()
 
         def hand_on() -> pa.RecordBatch:
@@ -188,7 +181,7 @@ def learn_words(docs: DataFrame) -> WordModel:
                 keys.append(np.frombuffer(r.keys, "<u8"))
                 counts.append(np.ones(len(keys[-1]), np.int64))
                 counts[-1][np.frombuffer(r.often, "<u4")] = np.frombuffer(r.counts, "<i8")
-            merged, total = _merge(np.concatenate(keys), np.concatenate(counts))
+            merged, total = merge_counts(np.concatenate(keys), np.concatenate(counts))
             if kind == "word":
                 out |= {"words": merged.view(np.int64), "word_counts": total}
             levels.append((merged, _levels(total)))
