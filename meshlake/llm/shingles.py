@@ -44,10 +44,14 @@ def hash_spans(buffer: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nda
 
 
 class Words:
-    """The words of several texts: ``counts`` per text, and hashes of runs of them."""
+    """The words of several texts: ``counts`` per text, and hashes of runs of them.
 
-    def __init__(self, texts: list[str | None]):
-        plain = [b" ".join(t.encode("utf-8", "replace").lower().split()) if t else b"" for t in texts]
+    ``plain`` has each text's words joined by single spaces; without ``fold_case`` they stay as they are.
+    """
+
+    def __init__(self, texts: list[str | None], fold_case: bool = True):
+        raw = [t.encode("utf-8", "replace") if t else b"" for t in texts]
+        self.plain = plain = [b" ".join((t.lower() if fold_case else t).split()) for t in raw]
         self.counts = np.array([p.count(b" ") + 1 if p else 0 for p in plain], np.int64)
         self.offsets = np.concatenate(([0], np.cumsum(self.counts)))
         buffer = np.frombuffer(b" " + b" ".join(plain) + b" ", np.uint8)
