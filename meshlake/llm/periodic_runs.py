@@ -8,7 +8,7 @@ further apart than the length they share, the words between them repeat, and the
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from itertools import compress
 
@@ -119,14 +119,18 @@ def find_runs(words: np.ndarray, owner: np.ndarray, least_words: int = LEAST_WOR
         head[x] = y
         members[y] = many
         within = common // (least_periods - 1)
+        for at in few:
+            insort(many, at)
+        joined = set(few)
         for at in few:
             k = bisect_left(many, at)
-            for low, high in ((many[k - 1], at) if k else (0, 0), (at, many[k]) if k < len(many) else (0, 0)):
-                period = high - low
-                if 0 < period <= within and common + period >= least_words:
-                    run = period, high + common
+            for neighbour in (*many[max(k - 1, 0) : k], *many[k + 1 : k + 2]):
+                period = abs(at - neighbour)
+                # Positions that were in one class before share more, and met then.
+                if period <= within and common + period >= least_words and neighbour not in joined:
+                    low = min(at, neighbour)
+                    run = period, low + period + common
                     runs[run] = min(runs.get(run, low), low)
-            many.insert(k, at)
     if not runs:
         return np.zeros((0, 3), np.int64)
     found = np.array([(place[first], end - first, period) for (period, end), first in runs.items()], np.int64)
