@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshlake.llm import (
-    benchmark_leaks, language, licences, near_text, near_vectors, packing, personal_data, token_alignment, token_files, warc, word_model,
+    benchmark_leaks, language, licences, near_text, near_vectors, packing, personal_data, sharding, token_alignment, token_files, warc, word_model,
 )
 from meshlake.plans.storage import scratch_path
 
@@ -97,3 +97,15 @@ def leaked_benchmarks(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_correspondence(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the tokens of two tokenizers correspond in every document."""
     return token_alignment.align_tokens(_table(spark, base_dir, "documents"), os.environ["TOKENIZER_DIR"])[0]
+
+
+def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents to eight shards and read their places back, with the shard of each if there were nine."""
+    docs, folder, tree = _table(spark, base_dir, "documents").select("doc_id", "text"), scratch_path(spark, "shards"), sharding.even_tree(8)
+    sharding.write_shards(docs, tree, folder)
+    text = F.coalesce(F.col("document.text"), F.lit("")).cast("binary")
+    key = sharding.document_key(F.col("document.doc_id"), F.col("document.text"))
+    return sharding.read_shards(
+        spark, folder, docs.schema, F.col("document.doc_id").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"), sharding.shard_of(key, sharding.add_shard(tree)).alias("grown_shard"),
+    )
