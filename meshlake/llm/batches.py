@@ -49,3 +49,9 @@ def merge_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     keys = keys[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct integers among ``values`` in ascending order; faster than NumPy's own on large arrays."""
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values

@@ -42,9 +42,15 @@ def share_tokenizer(spark: SparkSession, folder: str, name: str = VOCABULARY_FIL
 # The tokenizer writes each byte as one character: visible Latin-1 ones stay, others follow from 256.
 _STAYS = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _CHARACTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in set(_STAYS))}
+_BYTES = {chr(_CHARACTERS.get(b, b)): b for b in range(256)}
 _SPACE = chr(_CHARACTERS[32])
 
 
+def token_bytes(token: str) -> bytes:
+    """The bytes that a token of a byte-level vocabulary stands for."""
+    return bytes(map(_BYTES.__getitem__, token))
+
+
 def word_starts(buffer: np.ndarray) -> np.ndarray:
     """The single spaces between two visible characters of UTF-8 text. A tokenizer whose tokens hold a space
     at their beginning alone begins a token at each."""
@@ -83,23 +89,23 @@ class KnownPieces:
         self._keys, self._begin, self._count = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.ids = np.zeros(0, self._dtype)
 
-    def find(self, keys: np.ndarray, encode: Callable[[np.ndarray], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, keys: np.ndarray, encode: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         """Where in ``ids`` those of each piece begin, and how many they are.
 
-        ``keys`` are distinct and ascend; ``encode`` gives the ids of the pieces at some places of ``keys``.
+        ``keys`` are distinct and ascend; ``encode`` gives the ids of the pieces at some places of ``keys``,
+        and how many each has.
         """
         if self._keys.nbytes + self._begin.nbytes + self._count.nbytes + self.ids.nbytes > _CACHE_BYTES:
             self._clear()
         at = np.searchsorted(self._keys, keys)
         new = np.flatnonzero(self._keys[np.minimum(at, len(self._keys) - 1)] != keys) if len(self._keys) else np.arange(len(keys))
         if len(new):
-            ids = encode(new)
-            count = np.array([len(i) for i in ids], np.int32) // self._dtype.itemsize
+            ids, count = encode(new)
             begin = len(self.ids) + np.cumsum(count) - count
             self._keys, self._begin, self._count = (
                 np.insert(old, at[new], more) for old, more in ((self._keys, keys[new]), (self._begin, begin), (self._count, count))
             )
-            self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(ids), self._dtype)))
+            self.ids = np.concatenate((self.ids, ids.astype(self._dtype)))
             at = np.searchsorted(self._keys, keys)
         return self._begin[at].astype(np.int64), self._count[at].astype(np.int64)
 
@@ -112,35 +118,33 @@ def ragged_places(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encodes texts and ends each with ``END_ID``.
 
-    The names of special tokens in a text give those tokens, or with ``plain_names`` are ordinary text.
+    The names of special tokens in a text give those tokens.
 
     Texts are cut where the tokenizer begins a new token anyway. Most pieces are frequent words, so
     each distinct piece is looked up once for all texts of a call, and the tokenizer encodes only
     pieces that this worker has not met.
     """
 
-    _kept: dict[tuple[int, bool], Encoder] = {}
+    _kept: dict[int, Encoder] = {}
 
-    def __init__(self, definition: str, plain_names: bool = False):
+    def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = plain_names
-        names = () if plain_names else (t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values())
         # No name holds a place where texts are cut, so each lies within a piece.
-        self._names = tuple(names)
+        self._names = tuple(t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values())
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._tokens = self._tokenizer.model.tokenize
         self._code = "H" if self.dtype.itemsize == 2 else "I"
         self.known = KnownPieces(self.dtype)
 
     @classmethod
-    def of(cls, definition: str, plain_names: bool = False) -> Encoder:
+    def of(cls, definition: str) -> Encoder:
         """The worker's encoder for this tokenizer; its known pieces stay from one task to the next."""
-        key = hash(definition), plain_names
+        key = hash(definition)
         if key not in cls._kept:
-            cls._kept[key] = cls(definition, plain_names)
+            cls._kept[key] = cls(definition)
         return cls._kept[key]
 
     def _encode(self, piece: bytes, names: list[bytes]) -> bytes:
@@ -157,9 +161,10 @@ class Encoder:
     def find_pieces(self, text: bytes, keys: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where in ``known.ids`` the ids of some distinct pieces of ``text`` begin, and how many they are."""
 
-        def encode(new: np.ndarray) -> list[bytes]:
+        def encode(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             names = [name for name in self._names if name in text]
-            return [self._encode(text[b:e], names) for b, e in zip(begin[new].tolist(), end[new].tolist())]
+            ids = [self._encode(text[b:e], names) for b, e in zip(begin[new].tolist(), end[new].tolist())]
+            return np.frombuffer(b"".join(ids), self.dtype), np.array([len(i) for i in ids]) // self.dtype.itemsize
 
         return self.known.find(keys, encode)
 

@@ -8,10 +8,12 @@ group reaches over one: each distinct piece between such spaces is aligned once
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meshlake.llm.batches import merge_counts, table_batch, text_slices
-from meshlake.llm.encoder import Encoder, KnownPieces, ragged_places, share_tokenizer, word_starts
+from meshlake.llm.batches import distinct, merge_counts, table_batch, text_slices
+from meshlake.llm.encoder import KnownPieces, ragged_places, share_tokenizer, token_bytes, word_starts
 from meshlake.llm.shingles import hash_spans
 from meshlake.llm.stores import open_store
 from meshlake.plans.storage import scratch_path
@@ -33,6 +35,8 @@ PART_PAIRS = 1_000_000
 PART_BYTES = 64_000_000
 _ROW_PAIRS = 50_000
 _SPACE = "▁"
+# How a byte-level tokenizer splits texts into words.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @dataclass
@@ -67,15 +71,18 @@ class Aligner:
 
     def __init__(self, definition: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self._a = Encoder.of(definition, plain_names=True)
+        described = json.loads(definition)
+        # In this vocabulary tokens are numbered in the order of their merges. Special tokens are no part of it here.
+        special = {t["content"] for t in described["added_tokens"]}
+        ranks = {token_bytes(t): i for t, i in described["model"]["vocab"].items() if t not in special}
+        self._a = Encoding("bytes", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
         self._b = SentencePieceProcessor(model_proto=model)
-        self._known_b = KnownPieces(np.dtype("<u4"))
-        vocabulary = Tokenizer.from_str(definition).get_vocab()
-        self._size_a = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, i in vocabulary.items():
-            self._size_a[i] = len(token)  # it has one character for each byte
+        self._known_a, self._known_b = KnownPieces(np.dtype("<u4")), KnownPieces(np.dtype("<u4"))
+        self._size_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, i in ranks.items():
+            self._size_a[i] = len(token)
         self._size_b = np.array([
             1 if self._b.is_byte(i) else len(self._b.id_to_piece(i).replace(_SPACE, " ").encode()) for i in range(self._b.vocab_size())
         ])
@@ -106,18 +113,34 @@ class Aligner:
         keys, first, pieces = np.unique(hash_spans(buffer, begin, end), return_index=True, return_inverse=True)
         low, high = begin[first], end[first]
 
-        def encode_b(new: np.ndarray) -> list[bytes]:
+        # The ends of texts can be white space, which joins what follows; other pieces keep their tokens side by side.
+        edge = np.isin(low, np.concatenate(([0], ends[:-1]))) | np.isin(high, ends)
+
+        def encode_a(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            alone = edge[new]
+            new = np.concatenate((new[~alone], new[alone]))
+            spans = list(zip(low[new].tolist(), high[new].tolist()))
+            inner = len(new) - int(alone.sum())
+            parts = [b"".join([text[b:e] for b, e in spans[:inner]]), *[text[b:e] for b, e in spans[inner:]]]
+            ids = np.concatenate([self._a.encode_to_numpy(part.decode(), disallowed_special=()) for part in parts])
+            reach = np.searchsorted(np.cumsum(self._size_a[ids]), np.cumsum(high[new] - low[new])) + 1
+            counts = np.diff(reach, prepend=0)
+            back = np.argsort(np.concatenate((np.flatnonzero(~alone), np.flatnonzero(alone))))
+            return ids[ragged_places((reach - counts)[back], counts[back])], counts[back]
+
+        def encode_b(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             # The model puts the first space itself.
-            some = [text[b + 1 : e].decode() for b, e in zip(low[new].tolist(), high[new].tolist())]
-            return [np.array(ids, "<u4").tobytes() for ids in self._b.encode(some, num_threads=1)]
+            some = self._b.encode([text[b + 1 : e].decode() for b, e in zip(low[new].tolist(), high[new].tolist())], num_threads=1)
+            counts = np.fromiter(map(len, some), np.int64, len(some))
+            return np.fromiter(chain.from_iterable(some), np.int64, counts.sum()), counts
 
-        a_at, n_a = self._a.find_pieces(text, keys, low, high)
+        a_at, n_a = self._known_a.find(keys, encode_a)
         b_at, n_b = self._known_b.find(keys, encode_b)
         # A text that holds the model's own sign for a space comes back shorter.
         b_sizes = np.concatenate(([0], np.cumsum(self._size_b[self._known_b.ids[ragged_places(b_at, n_b)]])))
         spelled = np.diff(b_sizes[np.concatenate(([0], np.cumsum(n_b)))]) == high - low
         n_a, n_b = n_a * spelled, n_b * spelled
-        a, b = self._a.known.ids[ragged_places(a_at, n_a)].astype(np.int64), self._known_b.ids[ragged_places(b_at, n_b)].astype(np.int64)
+        a, b = self._known_a.ids[ragged_places(a_at, n_a)].astype(np.int64), self._known_b.ids[ragged_places(b_at, n_b)].astype(np.int64)
         end_a, end_b = np.cumsum(self._size_a[a]), np.cumsum(self._size_b[b])
         common = np.intersect1d(end_a, end_b, assume_unique=True)
         group_a, group_b = np.searchsorted(common, end_a), np.searchsorted(common, end_b)
@@ -179,16 +202,16 @@ def _prepare(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBat
         whole = np.flatnonzero(found.aligned)
         # Each piece once for each text, then each pair once for each text.
         owner = np.repeat(np.arange(len(texts)), np.diff(np.append(found.begins, len(found.pieces))))
-        cells = np.unique((owner * len(found.n_a) + found.pieces)[found.aligned[owner]])
+        cells = distinct((owner * len(found.n_a) + found.pieces)[found.aligned[owner]])
         owner, piece = np.divmod(cells, len(found.n_a))
         n = found.pair_counts[piece]
-        distinct, pair = np.unique(found.pairs, return_inverse=True)
-        cells = np.unique(np.repeat(owner, n) * max(len(distinct), 1) + pair[ragged_places(found.pair_begins[piece], n)])
-        owner, pair = np.divmod(cells, max(len(distinct), 1))
+        pairs, pair = np.unique(found.pairs, return_inverse=True)
+        cells = distinct(np.repeat(owner, n) * max(len(pairs), 1) + pair[ragged_places(found.pair_begins[piece], n)])
+        owner, pair = np.divmod(cells, max(len(pairs), 1))
         copies = batch.column("copies").to_numpy()
-        documents = np.bincount(pair, copies[owner], len(distinct)).astype(np.int64)
+        documents = np.bincount(pair, copies[owner], len(pairs)).astype(np.int64)
         met = documents > 0
-        held = merge_counts(np.concatenate((held[0], distinct[met])), np.concatenate((held[1], documents[met])))
+        held = merge_counts(np.concatenate((held[0], pairs[met])), np.concatenate((held[1], documents[met])))
 
         bounds, written = np.append(found.begins, len(found.pieces)).tolist(), found.written.__getitem__
         digests = [""] * len(texts)
