@@ -44,6 +44,8 @@ def last_cron_time(expression: str | None, as_of: dt.datetime) -> dt.datetime |
     a day that satisfies either counts.
     """
     fields = (expression or "").split()
+    if len(fields) != len(RANGES):
+        return None
     try:
         minutes, hours, days, months, weekdays = (_values(f, i) for i, f in enumerate(fields))
     except ValueError:

@@ -31,11 +31,13 @@ except ImportError:
 
 
 def _plain(value):
-    """YAML values as JSON-serialisable Python: keys as text, dates and odd floats as text."""
+    """YAML values as JSON-serialisable Python: keys, dates and odd floats as text, sets as ordered lists."""
     if isinstance(value, dict):
         return {k if isinstance(k, str) else str(k): _plain(v) for k, v in value.items()}
     if isinstance(value, (list, tuple)):
         return [_plain(v) for v in value]
+    if isinstance(value, (set, frozenset)):
+        return sorted((_plain(v) for v in value), key=str)
     if isinstance(value, (dt.date, dt.datetime)):
         return str(value)
     if isinstance(value, float) and not math.isfinite(value):
@@ -46,16 +48,18 @@ def _plain(value):
 
 
 def yaml_to_json(body: str | None) -> tuple[bool, str | None]:
-    """(parse_error, JSON text). One YAML document per body; anything unreadable is a parse error."""
+    """(parse_error, JSON text). One YAML document per body; anything unreadable is a parse error, and so is
+    what JSON text can't hold, such as a list that contains itself."""
     if yaml is None:
         raise RuntimeError("PyYAML is required to decode catalog documents")
     if body is None:
         return True, None
     try:
-        doc = yaml.load(body, Loader=_Loader)
+        text = json.dumps(_plain(yaml.load(body, Loader=_Loader)), ensure_ascii=False)
+        text.encode("utf-8")  # fails on half of a surrogate pair
     except Exception:
         return True, None
-    return False, json.dumps(_plain(doc), ensure_ascii=False)
+    return False, text
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -21,11 +21,12 @@ def daily_calendar(
     counts: DataFrame, keys: list[str],
 ) -> DataFrame:
     """One row per group of ``groups`` and day from ``start`` to ``end`` (inclusive), with ``n`` from
-    ``counts`` (columns ``keys`` + date + n), 0 when absent."""
+    ``counts`` (columns ``keys`` + date + n), 0 when absent. A group that starts after ``end`` has none."""
     def lit_or_col(x):
         return x if isinstance(x, Column) else F.lit(as_date(x))
 
-    days = groups.select(*keys, F.explode(F.sequence(lit_or_col(start), lit_or_col(end))).alias("date"))
+    first, last = lit_or_col(start), lit_or_col(end)
+    days = groups.select(*keys, F.explode(F.when(first <= last, F.sequence(first, last))).alias("date"))
     joined = days.join(counts, keys + ["date"], "left")
     return joined.select(*keys, "date", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
 

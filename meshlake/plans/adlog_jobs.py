@@ -22,8 +22,8 @@ from meshlake.plans.tables import (
     read_back,
     register_table,
     replace_days,
-    replace_partitions,
 )
+from meshlake.plans.vin_erasure import erase_vins, erasure_days, index_rows, index_whole_log, store_log
 from meshlake.sources.tables import AD_LOG, read_table
 
 INGEST_AS_OF = dt.date(2024, 12, 31)
@@ -45,23 +45,12 @@ def ad_log_rows(business: DataFrame, deleted: DataFrame, as_of: dt.date | str,
     return al.erase_deleted(rows, deleted).select(*INGEST_COLUMNS)
 
 
-def erase_vins_in_table(spark: SparkSession, table_path: str, deleted: DataFrame) -> list[dt.date]:
-    """Rewrite every date partition of the day-partitioned log at ``table_path`` that still holds a
-    VIN of a deleted listing; other partitions are not touched. Returns the rewritten days.
+def erase_everywhere(spark: SparkSession, table_path: str, deleted: DataFrame) -> None:
+    """Erase the VINs of all deleted listings from every partition of the stored log that still holds one.
 
     This goes by the folder, not the table: expired days are cleaned as long as their files exist."""
-    stored = spark.read.parquet(table_path)
-    ids = al.deleted_ids(deleted)
-    dirty_days = (
-        stored.where(F.col("vin").isNotNull()).join(ids, "id", "left_semi").select("date").distinct()
-    )
-    days = sorted(r["date"] for r in dirty_days.collect())
-    if days:
-        # Checkpointed first: the rewritten partitions are also the ones being read.
-        part = cut_lineage(stored.where(F.col("date").isin(days)))
-        cleaned = al.erase_deleted(part, deleted).select(*stored.columns)
-        replace_partitions(cleaned, table_path, "date", ("id",))
-    return days
+    ids = al.deleted_ids(deleted).withColumn("erased_on", F.lit(dt.date.max))
+    erase_vins(spark, table_path, ids)
 
 
 def ingest_ad_log(
@@ -84,9 +73,11 @@ def ingest_ad_log(
     if moved:
         others = elsewhere.where(F.col("date").isin(moved)).join(rows.select(*key), key, "left_anti")
         latest = al.latest_versions(rows.unionByName(again), key).select(*INGEST_COLUMNS)
-        rows = latest.unionByName(others.select(*INGEST_COLUMNS))
+        rows = cut_lineage(latest.unionByName(others.select(*INGEST_COLUMNS)))
+    index_whole_log(spark, table_path)
     replace_days(rows, table_path, [*days, *moved], "date", ("id",))
-    erase_vins_in_table(spark, table_path, deleted)
+    index_rows(rows, table_path)
+    erase_everywhere(spark, table_path, deleted)
     name = register_table(spark, table_path, table_name, cutoff)
     expire_partitions(spark, name, cutoff, days=0)
     return name
@@ -218,3 +209,10 @@ def live_ad_interest(spark: SparkSession, base_dir: str) -> DataFrame:
 
     types = ("ad_view", "parking", "printout", "precall", "postcall", "email_contact")
     return al.live_ad_interest(changes(spark, base_dir), mapped_events(spark, base_dir, ("ad_id",)), types, LOG_SPAN[1])
+
+
+def vin_erasure_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the change log, then erase the VINs of each day's deletions; one row per day and changed partition."""
+    log, deleted = scratch_path(spark, "change_log"), _deleted(spark, base_dir)
+    store_log(_business(spark, base_dir), deleted, log)
+    return erase_vins(spark, log, erasure_days(deleted))

@@ -34,6 +34,7 @@ def _docs(spark, *contracts: dict):
     ("10 1 * * *", (2025, 1, 1, 1, 10)), ("10 8 * * *", (2024, 12, 31, 8, 10)), ("*/20 * * * *", (2025, 1, 1, 7, 0)),
     ("0 6-9/2 * * MON,tue", (2024, 12, 31, 8, 0)), ("0 0 13 * 5", (2024, 12, 27, 0, 0)), ("0 0 29 2 *", (2024, 2, 29, 0, 0)),
     ("0 12 * * 7", (2024, 12, 29, 12, 0)), ("0 0 30 2 *", None), ("61 * * * *", None), ("daily", None), ("* * * *", None), (None, None),
+    ("0 1 * * * *", None), ("0 0 1 * * ?", None),
 ])
 def test_last_cron_time(expression, expected):
     assert last_cron_time(expression, NOW) == (expected and dt.datetime(*expected, tzinfo=dt.timezone.utc))

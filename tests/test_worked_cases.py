@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from meshlake.functions.documents import yaml_to_json
 from meshlake.operators import catalog as cat
 from meshlake.operators import checks, usage, usage_table
 from meshlake.sources.tables import CATALOG_FILES, QUERY_LOG, USAGE
@@ -147,6 +148,19 @@ def test_freshness_calendar(spark):
     assert sorted(r.date.day for r in cal.where(~F.col("passed")).collect()) == [3, 5]
 
 
+def test_calendar_of_a_group_that_starts_later_is_empty(spark):
+    groups = spark.createDataFrame([("x", dt.date(2024, 1, 4)), ("y", dt.date(2024, 1, 9))], "g string, since date")
+    counts = spark.createDataFrame([], "g string, date date, n long")
+    days = checks.daily_calendar(groups, F.col("since"), dt.date(2024, 1, 5), counts, ["g"])
+    assert sorted((r.g, r.date.day) for r in days.collect()) == [("x", 4), ("x", 5)]
+
+
+def test_odd_yaml_documents_are_decoded_or_reported():
+    assert yaml_to_json("a: !!set {y, x}") == (False, '{"a": ["x", "y"]}')
+    for body in ("a: &a [*a]", "a: [", 'a: "\\ud800"', "[" * 5000, None):
+        assert yaml_to_json(body) == (True, None)
+
+
 def test_check_summary_verdicts(spark):
     day = [dt.date(2024, 1, d) for d in range(1, 5)]
     rows = [
