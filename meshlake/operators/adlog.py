@@ -107,6 +107,17 @@ def ad_daily_history(changes: DataFrame, start: dt.date | str, end: dt.date | st
     )
 
 
+def days_in_state(changes: DataFrame, status: str, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """Stretches of days in [start, end] on which a listing's state was ``status``: id, lo and hi, both included.
+    Changes that keep the status don't end a stretch."""
+    live = _clipped(state_intervals(changes), as_date(start), as_date(end)).where(F.col("lifecycleStatus") == status)
+    by_day = Window.partitionBy("id").orderBy("lo")
+    fresh = F.coalesce(F.date_add(F.lag("hi").over(by_day), 1) != F.col("lo"), F.lit(True)).cast("int")
+    return live.select("id", "lo", "hi", fresh.alias("fresh")).withColumn("stretch", F.sum("fresh").over(by_day)).groupBy("id", "stretch").agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi")
+    ).drop("stretch")
+
+
 def active_ads_per_day(changes: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Listings per status on every day of [start, end], from interval deltas and a running sum."""
     start, end = as_date(start), as_date(end)

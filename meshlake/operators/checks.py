@@ -96,3 +96,33 @@ def check_summary(runs: DataFrame, keys: list[str]) -> DataFrame:
     )
     verdict = F.when(F.col("days") > F.col("days_undecided"), F.col("days_failed") == 0)
     return summary.withColumn("passed", verdict)
+
+
+def level_shifts(calendar: DataFrame, keys: list[str], least_days: int = 28, k: float = 4.0) -> DataFrame:
+    """The day from which each group's daily count stays at another level: the split of its days into two parts
+    of at least ``least_days`` with the least total squared difference from the means of the parts.
+
+    ``shifted`` tells whether the means differ by more than ``k`` standard errors. Of splits that fit equally well
+    (to a billionth) the earliest counts. Groups with fewer than twice ``least_days`` days have no row.
+    """
+    group, days = Window.partitionBy(*keys), F.col("days")
+    before = group.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    # Differences from the mean of all days keep the sums of squares small.
+    base = calendar.withColumns({"days": F.count("*").over(group), "total": F.sum("n").over(group)}).where(days >= 2 * least_days)
+    base = base.withColumn("d", F.col("n") - F.col("total") / days)
+    split = base.withColumns({
+        "left": F.count("*").over(before), "left_n": F.sum("n").over(before), "left_d": F.sum("d").over(before),
+        "all_d": F.sum("d").over(group), "squares": F.sum(F.col("d") * F.col("d")).over(group),
+    }).where((F.col("left") >= least_days) & (days - F.col("left") >= least_days))
+    right, right_d = days - F.col("left"), F.col("all_d") - F.col("left_d")
+    loss = F.col("squares") - F.col("left_d") * F.col("left_d") / F.col("left") - right_d * right_d / right
+    split = split.withColumn("loss", F.greatest(loss, F.lit(0.0))).withColumn("least", F.min("loss").over(group))
+    ties = split.where(F.col("loss") - F.col("least") < F.greatest(F.lit(1.0), F.col("least")) * 1e-9)
+    best = ties.groupBy(*keys).agg(F.min_by(F.struct("date", "left", "left_n", "total", "days", "least"), "date").alias("b")).select(*keys, "b.*")
+    right = days - F.col("left")
+    best = best.withColumns({
+        "mean_before": F.col("left_n") / F.col("left"), "mean_after": (F.col("total") - F.col("left_n")) / right,
+        "sd": F.sqrt(F.col("least") / (days - 2)), "error": F.sqrt(1 / F.col("left") + 1 / right),
+    })
+    shifted = F.abs(F.col("mean_after") - F.col("mean_before")) > k * F.col("sd") * F.col("error")
+    return best.select(*keys, F.col("date").alias("shift_date"), "mean_before", "mean_after", "sd", shifted.alias("shifted"))

@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 from meshlake.operators import catalog as cat
 from meshlake.operators import contracts as con
+from meshlake.operators.catalog_periods import catalog_periods
+from meshlake.operators.refresh_order import refresh_order
 from meshlake.plans.storage import cut_lineage, scratch_path
 from meshlake.plans.tables import append_table, overwrite_table
 from meshlake.sources.catalog_tree import read_catalog_tree
@@ -226,3 +228,15 @@ def contract_retention_run(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = cut_lineage(contract_docs(spark, base_dir))
     overwrite_table(con.unusable_retention(docs), scratch_path(spark, "unusable_retention"))
     return con.expired_partitions(docs, read_table(spark, base_dir, "table_partitions"), RUN_TS.date())
+
+
+def catalog_validity_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the catalog's history as validity periods; ``catalog_periods.catalog_on`` reads a past day from them."""
+    path = scratch_path(spark, "catalog_periods")
+    overwrite_table(catalog_periods(read_table(spark, base_dir, "catalog_revisions"), RUN_TS.date()), path)
+    return spark.read.parquet(path)
+
+
+def contract_refresh_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    docs = cut_lineage(contract_docs(spark, base_dir))
+    return refresh_order(docs, con.contract_lineage(docs))

@@ -11,9 +11,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshlake.functions.time import as_date, utc_timestamp
+from meshlake.functions.time import as_date, utc_day, utc_timestamp
 from meshlake.operators import demand as dm
-from meshlake.plans.storage import scratch_path
+from meshlake.operators.checks import daily_calendar, level_shifts
+from meshlake.plans.storage import cut_lineage, scratch_path
 from meshlake.plans.tables import read_back, replace_days, replace_partitions
 from meshlake.sources.tables import read_table
 
@@ -194,3 +195,11 @@ def bot_model_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
     spark.createDataFrame([tuple(report.values())], ", ".join(f"{k} double" for k in report)).write.parquet(path)
     logging.getLogger(__name__).info("bot model on the held-out month: %s (%s)", report, path)
     return scored
+
+
+def demand_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The day from which each topic's daily number of events stays at another level."""
+    events = dm.dedupe_events(_events(spark, base_dir).select("event_id", "topic", "event_ts", "received_at"))
+    counts = cut_lineage(events.groupBy("topic", utc_day("event_ts").alias("date")).agg(F.count("*").alias("n")))
+    topics = counts.groupBy("topic").agg(F.min("date").alias("since"))
+    return level_shifts(daily_calendar(topics, F.col("since"), END, counts, ["topic"]), ["topic"])

@@ -15,7 +15,8 @@ from meshlake.functions.time import as_date, utc_timestamp
 from meshlake.operators import contracts as con
 from meshlake.operators import usage as us
 from meshlake.operators import usage_table as ut
-from meshlake.plans.catalog_jobs import contract_docs, valid_snapshot
+from meshlake.operators.catalog_periods import version_readers
+from meshlake.plans.catalog_jobs import RUN_TS, catalog_validity_periods, contract_docs, valid_snapshot
 from meshlake.plans.storage import cut_lineage, scratch_path
 from meshlake.plans.tables import read_partitions, replace_partitions, write_partitioned
 from meshlake.sources.tables import USAGE, read_table, read_usage_log
@@ -169,3 +170,7 @@ def usage_table_rewrite(spark: SparkSession, base_dir: str) -> DataFrame:
 def usage_partition_scan_table(spark: SparkSession, table: str) -> DataFrame:
     """The June 2024 days of a day-partitioned usage table."""
     return read_partitions(spark, table, "2024-06-01", "2024-06-30", schema=USAGE).select(*ut.COLUMNS)
+
+
+def contract_version_readers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return version_readers(catalog_validity_periods(spark, base_dir), _log(spark, base_dir), RUN_TS.date())
