@@ -23,11 +23,17 @@ SAMPLE_PER_LANGUAGE = 500
 REJECT_SHARE = 0.15
 UNDETERMINED = "und"
 
+# Letters, and number characters such as fractions.
 _LETTER = re.compile(r"[^\W\d_]")
 # Upper-case ASCII letters become lower-case ones; other ASCII characters but letters, a space.
 _PLAIN = bytes(c if c >= 128 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text holds a letter of any script."""
+    return any(m[0].isalpha() for m in _LETTER.finditer(text or ""))
+
+
 def ngram_counts(texts: list[str | None]) -> np.ndarray:
     """Hashed counts of the byte trigrams of each text: texts x DIMENSIONS.
 
@@ -76,7 +82,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, cosine (0 to 1) and whether it is accepted, for each text."""
-        lettered = np.array([bool(t and _LETTER.search(t)) for t in texts], bool)
+        lettered = np.array([has_letter(t) for t in texts], bool)
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
         cosines = _weigh(ngram_counts(texts), self.idf) @ self.centroids.T

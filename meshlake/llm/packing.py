@@ -16,6 +16,8 @@ from meshlake.llm.encoder import Encoder, ids_crc32, share_tokenizer
 WINDOW = 1024
 # Remainders of documents that one index shard holds and packs.
 SHARD_DOCUMENTS = 4096
+# Pieces returned at once.
+OUT_PIECES = 500
 K1, B = 1.2, 0.75
 # Ids that more than this share of a shard's documents hold have a row of weights for all documents, which is
 # faster to add than a long list.
@@ -139,7 +141,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW, wi
                 "ids": [i.astype(np.int32) for i in ids] if with_ids else [None] * len(ids),
             }, _PIECES)
 
-        def packed():
+        def packed() -> Iterator[pa.RecordBatch]:
             nonlocal sequence
             out = []
             for pieces in pack_shard([r for _, _, r in shard], window):
@@ -150,7 +152,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW, wi
                     offset += length
                 sequence += 1
             shard.clear()
-            return rows(out)
+            for k in range(0, len(out), OUT_PIECES):
+                yield rows(out[k : k + OUT_PIECES])
 
         for part, texts in text_slices(batches):
             whole = []
@@ -161,12 +164,12 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW, wi
                     sequence += 1
                 if full < len(ids):
                     shard.append((doc_id, full, ids[full:].copy()))
-            if whole:
-                yield rows(whole)
+            for k in range(0, len(whole), OUT_PIECES):
+                yield rows(whole[k : k + OUT_PIECES])
             if len(shard) >= SHARD_DOCUMENTS:
-                yield packed()
+                yield from packed()
         if shard:
-            yield packed()
+            yield from packed()
 
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return plain.mapInArrow(

@@ -32,6 +32,9 @@ from meshlake.llm.stores import open_store
 from meshlake.plans.storage import scratch_path
 
 FILE_BYTES = 256 << 20
+FILE_RECORDS = 2_000_000
+# Tokens that a task reads back.
+TASK_TOKENS = 16_000_000
 # The key of documents without one; such a document shares the entry of a document with this id.
 NO_KEY = -(1 << 63)
 
@@ -158,12 +161,14 @@ class _Writer:
 _FILES = pa.schema([("file", pa.string()), ("first_key", pa.int64()), ("last_key", pa.int64()), ("n_tokens", pa.int64())])
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_dir: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_dir: str, file_bytes: int = FILE_BYTES, file_records: int = FILE_RECORDS
+) -> DataFrame:
     """Encode all documents and write their ids to files in ``folder``, in ascending order of doc_id.
 
     Takes doc_id and text. Returns the list of files, one row each: file, first_key, last_key,
-    n_tokens and start (tokens in the files before it). A file holds at most ``file_bytes`` of ids and
-    one document more. Documents without an id come first, under the key NO_KEY; a null text is
+    n_tokens and start (tokens in the files before it). A file holds at most ``file_bytes`` of ids or
+    ``file_records`` documents, and one document more. Documents without an id come first, under the key NO_KEY; a null text is
     empty, so it has the end id alone. Rows that repeat a doc_id are separate records of that key.
     """
     spark = docs.sparkSession
@@ -176,7 +181,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_dir: str, file_byt
         for part, texts in text_slices(batches):
             for key, ids in zip(part.column("key").to_pylist(), encoder.encode(texts)):
                 # All records of one key lie in one file.
-                if writer and writer.size >= file_bytes and key != writer.keys[-1]:
+                if writer and (writer.size >= file_bytes or len(writer.keys) >= file_records) and key != writer.keys[-1]:
                     done.append(writer.close())
                     writer = None
                 writer = writer or _Writer(folder, encoder.dtype)
@@ -207,7 +212,7 @@ def read_token_files(files: DataFrame, folder: str, keys: DataFrame, with_ids: b
     """
     spark = keys.sparkSession
     # The list has a row per file: small next to the data, and sorted by its first keys.
-    shelf = [tuple(r) for r in files.select("first_key", "file", "start").orderBy("first_key").collect()]
+    shelf = [tuple(r) for r in files.select("first_key", "file", "start", "n_tokens").orderBy("first_key").collect()]
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>"
     if not shelf:
         return spark.createDataFrame([], schema)
@@ -246,4 +251,6 @@ def read_token_files(files: DataFrame, folder: str, keys: DataFrame, with_ids: b
 
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_KEY)).alias("key")
     placed = keys.select(key).distinct().mapInArrow(place, "key long, file long")
-    return placed.repartitionByRange("file", "key").sortWithinPartitions("file", "key").mapInArrow(read, schema)
+    # A task for so many tokens; without a number, Spark would join tasks, as keys are small.
+    tasks = sum(s[3] for s in shelf) // TASK_TOKENS + 1
+    return placed.repartitionByRange(tasks, "file", "key").sortWithinPartitions("file", "key").mapInArrow(read, schema)

@@ -7,6 +7,7 @@ each WARC record after it is a frame of its own, so any record can be read alone
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import io
 import struct
 import uuid
@@ -29,9 +30,6 @@ SAMPLE_PAGES = 1_000
 SAMPLE_PAGE_BYTES = 65_536
 ARCHIVE_BYTES = 1 << 30
 
-_DATE = "1970-01-01T00:00:00Z"
-
-
 def mark_revisits(pages: DataFrame) -> DataFrame:
     """``pages`` (page_id, url, html) with sha1 (hexadecimal) and response_id.
 
@@ -61,10 +59,10 @@ def train_dictionary(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> byte
         return b""
 
 
-def _record(kind: str, name: str, digest: str, size: int, payload: bytes, url: str | None, refers_to: str | None) -> bytes:
+def _record(kind: str, name: str, date: str, digest: str, size: int, payload: bytes, url: str | None, refers_to: str | None) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     headers = {
-        "WARC-Type": kind, "WARC-Record-ID": f"<urn:page:{name}>", "WARC-Date": _DATE, "WARC-Target-URI": " ".join((url or "").split()),
+        "WARC-Type": kind, "WARC-Record-ID": f"<urn:page:{name}>", "WARC-Date": date, "WARC-Target-URI": " ".join((url or "").split()),
         "WARC-Payload-Digest": f"sha1:{digest}", "WARC-Refers-To": refers_to and f"<urn:page:{refers_to}>",
         "WARC-Profile": refers_to and "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
         "Content-Type": "application/http; msgtype=response", "Content-Length": str(len(http) + len(payload)),
@@ -73,15 +71,19 @@ def _record(kind: str, name: str, digest: str, size: int, payload: bytes, url: s
     return head.encode() + http + payload + b"\r\n\r\n"
 
 
-def write_archives(pages: DataFrame, folder: str, dictionary: bytes, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
+def write_archives(
+    pages: DataFrame, folder: str, dictionary: bytes, archive_bytes: int = ARCHIVE_BYTES, written_at: dt.datetime | None = None
+) -> DataFrame:
     """Write a record for each row of ``mark_revisits`` to archives in ``folder``.
 
-    A response holds its payload, a revisit only the headers. Returns the archives: archive, records.
+    A response holds its payload, a revisit only the headers, and both the date ``written_at`` (in UTC; now, unless
+    given). Returns the archives: archive, records.
     Each attempt of a task writes files of its own, and only those of finished tasks are listed.
     """
     store, path = open_store(folder)
     store.create_dir(path)
     shared = pages.sparkSession.sparkContext.broadcast(dictionary)
+    date = f"{written_at or dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder)
@@ -97,7 +99,7 @@ def write_archives(pages: DataFrame, folder: str, dictionary: bytes, archive_byt
                     sink.write(struct.pack("<II", DICTIONARY_MAGIC, len(learned)) + learned)
                 payload, digest = html.encode(), base64.b32encode(bytes.fromhex(sha1)).decode()
                 revisit = response_id is not None
-                sink.write(pack(_record("revisit" if revisit else "response", "" if page_id is None else str(page_id), digest, len(payload),
+                sink.write(pack(_record("revisit" if revisit else "response", "" if page_id is None else str(page_id), date, digest, len(payload),
                                         b"" if revisit else payload, url, str(response_id) if revisit else None)))
                 records += 1
                 if sink.tell() >= archive_bytes:
@@ -173,7 +175,7 @@ def read_archives(archives: DataFrame, folder: str, with_html: bool = True) -> D
                         rows, held = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema=_READ)
 
-    # One archive is one unit of work.
-    return archives.repartition("archive").mapInArrow(
+    # As many tasks as archives; without a number, Spark would join tasks with so few rows.
+    return archives.repartition(max(archives.count(), 1), "archive").mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, html string"
     )

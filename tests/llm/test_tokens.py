@@ -81,3 +81,10 @@ def test_packing_joins_related_documents_of_a_small_shard():
     documents = [rng.choice(topics[k % 4], 256) for k in range(16)]
     windows = packing.pack_shard(documents)
     assert [{d % 4 for d, _, _ in w} for w in windows] == [{0}, {1}, {2}, {3}]
+
+
+def test_files_are_bounded_by_records(spark):
+    docs = spark.range(500).selectExpr("id as doc_id", "'' as text").coalesce(1)
+    folder = scratch_path(spark, "test-token-files")
+    files = token_files.write_token_files(docs, folder, FOLDER, file_records=100)
+    assert files.count() >= 5 and token_files.read_token_files(files, folder, docs).count() == 500
