@@ -7,6 +7,7 @@ here the event table's files are the stream and the jobs stop once everything is
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from meshlake.operators import demand as dm
 from meshlake.plans.demand_jobs import RUN_TS
@@ -14,6 +15,12 @@ from meshlake.plans.storage import scratch_path
 from meshlake.plans.tables import read_back
 from meshlake.sources.tables import LANDED_EVENTS, read_table, table_path
 from meshlake.streaming import demand_stream as ds
+from meshlake.streaming.deliveries import add_up_batches
+
+REDELIVERIES = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("date", T.DateType()), T.StructField("deliveries", T.LongType()),
+    T.StructField("repeats", T.LongType()), T.StructField("max_gap_s", T.LongType()), T.StructField("batch", T.IntegerType()),
+])
 
 
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,6 +46,13 @@ def stream_landing_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return dm.landing_lag(demand_events_ingest(spark, base_dir))
 
 
+def redelivery_watch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is delivered again, per topic and day of arrival, counted as the events arrive."""
+    out = scratch_path(spark, "redeliveries")
+    ds.run_to_end(lambda: ds.start_redelivery_watch(_stream(spark, base_dir), out, scratch_path(spark, "redeliveries_checkpoint"), available_now=True))
+    return add_up_batches(read_back(spark, out, REDELIVERIES))
+
+
 def _counts(spark: SparkSession, base_dir: str, dealer: bool) -> DataFrame:
     """Counts kept from the stream of landed events, so that each event counts by its first delivery."""
     landed, out = _land(spark, base_dir), scratch_path(spark, "dealer_visits_stream" if dealer else "ad_counts_stream")

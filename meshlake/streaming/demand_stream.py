@@ -4,11 +4,10 @@ Sources. In deployment each topic is a Kafka topic (``read_kafka_events``); any
 receives Parquet files in arrival order works the same way (``read_event_stream``). Both give a
 stream with the declared event schema.
 
-Landing (``start_event_landing``): the stream's state holds the first delivery of every ``event_id``, so
-a redelivery is dropped however late it comes, and a micro-batch costs what it brings, not what has
+Landing (``start_event_landing``): the stream's state knows every ``event_id`` that has come, so a
+redelivery is dropped however late it comes, and a micro-batch costs what it brings, not what has
 landed before. Each micro-batch writes its own partitions, (event day, batch), and replaces them when it
-is replayed after a failure. The state grows with the table: keep it on disk by setting
-``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
+is replayed after a failure.
 
 Counts (``start_daily_counts``): a two-day event-time watermark bounds the state. Events repeating
 an ``event_id`` within the watermark count once (``dropDuplicatesWithinWatermark``); counts are
@@ -31,6 +30,7 @@ from meshlake.operators import demand as dm
 from meshlake.plans.joins import small_side
 from meshlake.plans.tables import replace_partitions
 from meshlake.sources.tables import DEMAND_EVENTS
+from meshlake.streaming.deliveries import count_redeliveries, delivery_gaps, first_deliveries, state_on_disk
 
 REFRESH = "15 minutes"
 WATERMARK = "2 days"
@@ -88,26 +88,6 @@ def _trigger(writer, trigger: str | None, available_now: bool):
     return writer.trigger(processingTime=trigger or REFRESH)
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """The events of a stream by their first delivery, each in the micro-batch that brought it.
-
-    For output mode ``update``: ids that come again in a later micro-batch are updated there, and left
-    out because their first delivery is an earlier batch's. Of one batch's deliveries the one received
-    first counts. All of a batch shares one ``current_timestamp``, also when it is replayed.
-    """
-    arrival = F.struct("_batch_ts", F.col("received_at").isNull(), "received_at")
-    first = (
-        events.withColumn("_batch_ts", F.current_timestamp())
-        .groupBy("event_id")
-        .agg(F.min_by(F.struct("_batch_ts", *events.columns), arrival).alias("_e"))
-    )
-    # The id is read from the row, not the grouping key: a batch that Spark knows to be sorted by its key
-    # can't be cached in ``land_batch``.
-    return first.where(F.col("_e._batch_ts") == F.current_timestamp()).select(
-        *[F.col(f"_e.{c}").alias(c) for c in events.columns]
-    )
-
-
 def land_batch(batch: DataFrame, batch_id: int, types: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Write one micro-batch of first deliveries: mapped rows to ``table_path``, unmapped ones to
     ``quarantine_path``, both partitioned by event day and batch. Writing it again changes nothing."""
@@ -147,11 +127,26 @@ def start_event_landing(
 
     writer = (
         first_deliveries(events)
-        .writeStream.outputMode("update")
+        .writeStream.outputMode("append")
         .foreachBatch(process)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, trigger, available_now).start()
+    with state_on_disk(spark):
+        return _trigger(writer, trigger, available_now).start()
+
+
+def start_redelivery_watch(
+    events: DataFrame, table_path: str, checkpoint: str, trigger: str | None = None, available_now: bool = False,
+) -> StreamingQuery:
+    """Count at ``table_path`` what is delivered again (``deliveries.add_up_batches`` reads it); resumes from
+    ``checkpoint`` after a stop. A micro-batch writes its own partition and replaces it when it is replayed."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        count_redeliveries(batch).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+
+    writer = delivery_gaps(events).writeStream.outputMode("append").foreachBatch(process).option("checkpointLocation", checkpoint)
+    with state_on_disk(events.sparkSession):
+        return _trigger(writer, trigger, available_now).start()
 
 
 def _null_safe_anti(stored: DataFrame, emitted: DataFrame, keys: tuple[str, ...]) -> DataFrame:
