@@ -34,6 +34,8 @@ PIECE_MODEL_FILE = "piece_bpe_32k.model"
 PART_PAIRS = 1_000_000
 PART_BYTES = 64_000_000
 _ROW_PAIRS = 50_000
+# Text aligned at once: its working arrays stay in the processor's cache.
+_SLICE_BYTES = 500_000
 _SPACE = "▁"
 # How a byte-level tokenizer splits texts into words.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -197,7 +199,7 @@ def _prepare(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBat
             row = {"part": part, "pairs": held[0][k : k + _ROW_PAIRS], "documents": held[1][k : k + _ROW_PAIRS]}
             yield pa.RecordBatch.from_pylist([row], schema=_PREPARED)
 
-    for batch, texts in text_slices(batches):
+    for batch, texts in text_slices(batches, max_bytes=_SLICE_BYTES):
         found = aligner.align(texts)
         whole = np.flatnonzero(found.aligned)
         # Each piece once for each text, then each pair once for each text.
@@ -252,7 +254,7 @@ def _measure(batches: Iterator[pa.RecordBatch], shared, folder: str) -> Iterator
             if parts[begin] != at:
                 at = parts[begin]
                 pairs, counts, best = _counts_of_part(store, f"{path}/part={at}")
-            for rows, texts in text_slices([batch.slice(begin, stop - begin)]):
+            for rows, texts in text_slices([batch.slice(begin, stop - begin)], max_bytes=_SLICE_BYTES):
                 found = aligner.align(texts, written=False)
                 # Pieces of texts that aren't aligned can hold pairs that the part lacks; they count nowhere.
                 place = np.minimum(np.searchsorted(pairs, found.pairs), len(pairs) - 1)
