@@ -30,7 +30,9 @@ from meshlake.operators import demand as dm
 from meshlake.plans.joins import small_side
 from meshlake.plans.tables import replace_partitions
 from meshlake.sources.tables import DEMAND_EVENTS
-from meshlake.streaming.deliveries import count_redeliveries, delivery_gaps, first_deliveries, state_on_disk
+from meshlake.streaming.deliveries import (
+    count_redeliveries, first_deliveries, state_on_disk, with_first_arrivals, with_new_ids,
+)
 
 REFRESH = "15 minutes"
 WATERMARK = "2 days"
@@ -123,10 +125,10 @@ def start_event_landing(
     types = types.select("namespace", "demand_type").persist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        land_batch(batch, batch_id, types, table_path, quarantine_path)
+        land_batch(first_deliveries(batch), batch_id, types, table_path, quarantine_path)
 
     writer = (
-        first_deliveries(events)
+        with_new_ids(events)
         .writeStream.outputMode("append")
         .foreachBatch(process)
         .option("checkpointLocation", checkpoint)
@@ -144,7 +146,12 @@ def start_redelivery_watch(
     def process(batch: DataFrame, batch_id: int) -> None:
         count_redeliveries(batch).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
-    writer = delivery_gaps(events).writeStream.outputMode("append").foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = (
+        with_first_arrivals(events)
+        .writeStream.outputMode("update")
+        .foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
+    )
     with state_on_disk(events.sparkSession):
         return _trigger(writer, trigger, available_now).start()
 

@@ -31,3 +31,13 @@ def test_stops_and_restarts_change_nothing(spark):
         ds.run_to_end(lambda: ds.start_redelivery_watch(events, out, checkpoint, available_now=True))
     found = {(r.topic, r.date): [r.deliveries, r.repeats, r.max_gap_s] for r in add_up_batches(spark.read.parquet(out)).collect()}
     assert found == expected and sum(c[1] for c in found.values()) > 100
+
+
+def test_the_watch_asks_no_python_worker_for_each_event(spark):
+    source, out, checkpoint = (scratch_path(spark, f"test-{n}") for n in ("source", "out", "checkpoint"))
+    events = spark.range(500).selectExpr("cast(id % 400 as string) event_id", "'a' topic", "timestamp_seconds(id) received_at")
+    events.write.parquet(source)
+    query = ds.start_redelivery_watch(ds.read_event_stream(spark, source, events.schema), out, checkpoint, available_now=True)
+    query.awaitTermination()
+    [state] = query.recentProgress[0]["stateOperators"]
+    assert (state["operatorName"], state["numRowsTotal"]) == ("stateStoreSave", 400)
