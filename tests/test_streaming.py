@@ -135,3 +135,21 @@ def test_counts_stream_within_bounds(spark, sf001, arrivals, dealer):
     checked = both.join(timely, cond2, "left").withColumn("timely", F.coalesce("timely", F.lit(0)))
     assert checked.where((F.col("event_count") > F.col("full")) | (F.col("event_count") < F.col("timely"))).count() == 0
     assert got.count() > 0
+
+
+def test_states_hold_ids_natively_and_counts_on_disk(spark):
+    root = tempfile.mkdtemp(prefix="meshlake-")
+    events = spark.range(300).selectExpr(
+        "cast(id % 200 as string) event_id", "'n' namespace", "timestamp_seconds(id) event_ts", "timestamp_seconds(id) received_at",
+        "'s' sellerid", "'a' ad_id", "'c' ci_name", "'p' publisher", "'w' publisher_wm", "false is_akamaibot", "'f' feature",
+    )
+    events.write.parquet(f"{root}/in")
+    types = spark.createDataFrame([("n", "ad_view")], "namespace string, demand_type string")
+    stream = lambda: ds.read_event_stream(spark, f"{root}/in", events.schema)
+    landing = ds.start_event_landing(stream(), types, f"{root}/out", f"{root}/q", f"{root}/chk", available_now=True)
+    landing.awaitTermination()
+    [ids] = landing.recentProgress[0]["stateOperators"]
+    assert (ids["operatorName"], ids["numRowsTotal"]) == ("dedupe", 200)
+    counts = ds.start_daily_counts(stream(), types, f"{root}/counts", f"{root}/chk2", available_now=True)
+    counts.awaitTermination()
+    assert all("rocksdbPutCount" in s["customMetrics"] for s in counts.recentProgress[0]["stateOperators"])
