@@ -9,6 +9,7 @@ hot seller from reaching one reducer with more than one partial row per map task
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -217,11 +218,18 @@ def seller_demand_rank(events: DataFrame, k: int = 20) -> DataFrame:
 
 
 def seller_daily_reach_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct ads viewed per seller and day (HyperLogLog++), with exact view counts."""
+    """Approximate distinct ads viewed per seller and day (HyperLogLog), with exact view counts.
+
+    Most sellers have few ads a day, and a sketch is as small as the values it has seen. ``rsd`` is the relative
+    standard deviation of large ones.
+    """
+    log2_registers = math.ceil(2 * math.log2(1.04 / rsd))
     return (
         events.where((F.col("demand_type") == "ad_view") & F.col("ad_id").isNotNull())
         .groupBy("sellerid", "date")
-        .agg(F.approx_count_distinct("ad_id", rsd).cast("long").alias("ads"), F.count("*").alias("views"))
+        .agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg("ad_id", log2_registers)).alias("ads"), F.count("*").alias("views")
+        )
     )
 
 
