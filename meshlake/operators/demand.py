@@ -155,12 +155,9 @@ def add_opening_totals_dealers(totals: DataFrame, opening: DataFrame) -> DataFra
 
 def latest_calculation(counts: DataFrame, keys: tuple[str, ...] = AD_KEYS) -> DataFrame:
     """One row per key (NULL equal to NULL) from the run with the greatest ``last_updated``."""
+    # One value each, not a struct of them: Spark then hashes the keys instead of sorting whole rows.
     others = [c for c in counts.columns if c not in keys]
-    return (
-        counts.groupBy(*keys)
-        .agg(F.max_by(F.struct(*others), F.col("last_updated")).alias("_r"))
-        .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
-    )
+    return counts.groupBy(*keys).agg(*[F.max_by(c, "last_updated").alias(c) for c in others])
 
 
 def _type_calendar(events: DataFrame, types: DataFrame, end: dt.date) -> DataFrame:
