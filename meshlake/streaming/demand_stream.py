@@ -100,8 +100,7 @@ def land_batch(batch: DataFrame, batch_id: int, types: DataFrame, table_path: st
         for rows, path in ((mapped, table_path), (quarantined.withColumn("date", utc_day("event_ts")), quarantine_path)):
             (
                 rows.withColumn("batch", F.lit(batch_id))
-                .repartitionByRange("date", "event_id")
-                .sortWithinPartitions("date", "event_id")
+                .repartitionByRange("date", "event_ts")
                 .write.partitionBy("date", "batch")
                 .mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")

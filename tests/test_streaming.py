@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from meshlake.operators import demand as dm
 from meshlake.sources.tables import read_table
 from meshlake.streaming import demand_stream as ds
+from meshlake.streaming.deliveries import first_deliveries, with_new_ids
 
 
 @pytest.fixture(scope="module")
@@ -153,3 +154,20 @@ def test_states_hold_ids_natively_and_counts_on_disk(spark):
     counts = ds.start_daily_counts(stream(), types, f"{root}/counts", f"{root}/chk2", available_now=True)
     counts.awaitTermination()
     assert all("rocksdbPutCount" in s["customMetrics"] for s in counts.recentProgress[0]["stateOperators"])
+
+
+def test_deliveries_are_shuffled_once_before_the_first_is_chosen(spark):
+    root = tempfile.mkdtemp(prefix="meshlake-")
+    events = spark.range(300).selectExpr("cast(id % 200 as string) event_id", "timestamp_seconds(1000 - id) received_at", "id n")
+    events.write.parquet(f"{root}/in")
+    plans, chosen = [], []
+
+    def look(batch, _):
+        first = first_deliveries(batch)
+        plans.append(first._jdf.queryExecution().executedPlan().toString())
+        chosen.extend((r.event_id, r.n) for r in first.collect())
+
+    stream = with_new_ids(ds.read_event_stream(spark, f"{root}/in", events.schema))
+    _run(lambda: stream.writeStream.foreachBatch(look).option("checkpointLocation", f"{root}/chk").trigger(availableNow=True).start())
+    assert plans and not any("Exchange" in p for p in plans)
+    assert sorted(chosen) == sorted((str(i), i + 200 if i < 100 else i) for i in range(200))
