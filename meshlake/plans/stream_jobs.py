@@ -13,7 +13,7 @@ from meshlake.operators import demand as dm
 from meshlake.plans.demand_jobs import RUN_TS
 from meshlake.plans.storage import scratch_path
 from meshlake.plans.tables import read_back
-from meshlake.sources.tables import LANDED_EVENTS, read_table, table_path
+from meshlake.sources.tables import DEMAND_EVENTS, LANDED_EVENTS, read_table, table_path
 from meshlake.streaming import demand_stream as ds
 from meshlake.streaming.deliveries import add_up_batches
 
@@ -22,16 +22,19 @@ REDELIVERIES = T.StructType([
     T.StructField("repeats", T.LongType()), T.StructField("max_gap_s", T.LongType()), T.StructField("batch", T.IntegerType()),
 ])
 
+# What landing itself needs of an event, and what the lag is made of.
+LAG_COLUMNS = ("event_id", "topic", "namespace", "event_ts", "received_at")
+
 
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return ds.read_event_stream(spark, ds.file_pattern(table_path(base_dir, "demand_events")))
 
 
-def _land(spark: SparkSession, base_dir: str) -> str:
-    """Land the event stream; returns the folder of the landed table."""
+def _land(spark: SparkSession, base_dir: str, columns: tuple[str, ...] = DEMAND_EVENTS.names) -> str:
+    """Land these columns of the event stream; returns the folder of the landed table."""
     out = scratch_path(spark, "demand_events")
     ds.run_to_end(lambda: ds.start_event_landing(
-        _stream(spark, base_dir), read_table(spark, base_dir, "demand_types"), out, scratch_path(spark, "demand_quarantine"),
+        _stream(spark, base_dir).select(*columns), read_table(spark, base_dir, "demand_types"), out, scratch_path(spark, "demand_quarantine"),
         scratch_path(spark, "demand_events_checkpoint"), available_now=True,
     ))
     return out
@@ -43,7 +46,7 @@ def demand_events_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_landing_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far landed events trail their arrival, per topic and 15-minute batch."""
-    return dm.landing_lag(demand_events_ingest(spark, base_dir))
+    return dm.landing_lag(read_back(spark, _land(spark, base_dir, LAG_COLUMNS), LANDED_EVENTS))
 
 
 def redelivery_watch(spark: SparkSession, base_dir: str) -> DataFrame:

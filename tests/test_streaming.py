@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meshlake.operators import demand as dm
+from meshlake.plans import stream_jobs
 from meshlake.sources.tables import read_table
 from meshlake.streaming import demand_stream as ds
 from meshlake.streaming.deliveries import first_deliveries, with_new_ids
@@ -171,3 +172,17 @@ def test_deliveries_are_shuffled_once_before_the_first_is_chosen(spark):
     _run(lambda: stream.writeStream.foreachBatch(look).option("checkpointLocation", f"{root}/chk").trigger(availableNow=True).start())
     assert plans and not any("Exchange" in p for p in plans)
     assert sorted(chosen) == sorted((str(i), i + 200 if i < 100 else i) for i in range(200))
+
+
+@pytest.mark.parametrize("job", ["stream_landing_lag"])
+def test_jobs_land_only_the_columns_they_use(spark, sf001, monkeypatch, job):
+    landed, start = [], ds.start_event_landing
+
+    def watch(events, *args, **kwargs):
+        landed.append(events.columns)
+        return start(events, *args, **kwargs)
+
+    monkeypatch.setattr(ds, "start_event_landing", watch)
+    assert getattr(stream_jobs, job)(spark, sf001).count() > 0
+    [columns] = landed
+    assert "received_at" in columns and not {"ad_id", "feature", "publisher_wm"} & set(columns)
