@@ -22,8 +22,9 @@ REDELIVERIES = T.StructType([
     T.StructField("repeats", T.LongType()), T.StructField("max_gap_s", T.LongType()), T.StructField("batch", T.IntegerType()),
 ])
 
-# What landing itself needs of an event, and what the lag is made of.
+# What landing itself needs of an event, and what the lag and the dealer visits are made of.
 LAG_COLUMNS = ("event_id", "topic", "namespace", "event_ts", "received_at")
+DEALER_COLUMNS = ("event_id", "namespace", "event_ts", "received_at", "sellerid", "ci_name", "publisher")
 
 
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def redelivery_watch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _counts(spark: SparkSession, base_dir: str, dealer: bool) -> DataFrame:
     """Counts kept from the stream of landed events, so that each event counts by its first delivery."""
-    landed, out = _land(spark, base_dir), scratch_path(spark, "dealer_visits_stream" if dealer else "ad_counts_stream")
+    landed = _land(spark, base_dir, DEALER_COLUMNS if dealer else DEMAND_EVENTS.names)
+    out = scratch_path(spark, "dealer_visits_stream" if dealer else "ad_counts_stream")
     stored = read_back(spark, landed, LANDED_EVENTS)
     if not stored.isEmpty():
         ds.run_to_end(lambda: ds.start_daily_counts(

@@ -174,7 +174,7 @@ def test_deliveries_are_shuffled_once_before_the_first_is_chosen(spark):
     assert sorted(chosen) == sorted((str(i), i + 200 if i < 100 else i) for i in range(200))
 
 
-@pytest.mark.parametrize("job", ["stream_landing_lag"])
+@pytest.mark.parametrize("job", ["stream_landing_lag", "dealer_visits_stream"])
 def test_jobs_land_only_the_columns_they_use(spark, sf001, monkeypatch, job):
     landed, start = [], ds.start_event_landing
 
